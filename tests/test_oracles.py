@@ -1,0 +1,44 @@
+"""Each query against the SQL statement that states its result, on two data sets.
+
+``odd`` holds NULLs, repeated rows and repeated keys; ``sf0.01`` is larger.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from attrsync import catalog
+from attrsync.plans import changes, profile
+from tests.conftest import data_folder
+from tests.oracle import assert_same, duck
+
+CASES = {
+    "eligible_users": (catalog.eligible_users, profile.ELIGIBLE_USERS_SQL),
+    "latest_review": (catalog.latest_review, profile.LATEST_REVIEW_SQL),
+    "filter_active": (catalog.filter_active, profile.FILTER_ACTIVE_SQL),
+    "count_if_grouped": (catalog.count_if_grouped, profile.COUNT_IF_GROUPED_SQL),
+    "unclaimed_bonus_counts": (catalog.unclaimed_bonus_counts, profile.UNCLAIMED_BONUS_COUNTS_SQL),
+    "build_profile": (catalog.build_profile, profile.BUILD_PROFILE_SQL),
+    "left_enrich": (catalog.left_enrich, profile.LEFT_ENRICH_SQL),
+    "detect_changes": (catalog.detect_changes, changes.DETECT_CHANGES_SQL),
+    "detect_changes_full": (catalog.detect_changes_full, changes.DETECT_CHANGES_FULL_SQL),
+    "anti_join_keys": (catalog.anti_join_keys, changes.ANTI_JOIN_KEYS_SQL),
+    "upsert_snapshot": (catalog.upsert_snapshot, changes.UPSERT_SNAPSHOT_SQL),
+    "reconcile_daily": (catalog.reconcile_daily, changes.RECONCILE_DAILY_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def dataset(request):
+    folder = data_folder(request.param)
+    con = duck(folder)
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql(spark, dataset, name):
+    folder, con = dataset
+    query, sql = CASES[name]
+    n = assert_same(query(spark, folder), con, sql)
+    assert n > 0
