@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from attrsync import PROFILE_COLUMNS
 from attrsync.functions import bool_to_text, parse_bound
-from attrsync.operators import rows
+from attrsync.operators import batches as batching
+from attrsync.operators import reshape, rows
 from attrsync.plans import changes as ch
 from attrsync.plans import profile as pf
 from attrsync.sources.tables import load_sources, load_table, run_sql as bound_sql, scan_table as scan
@@ -224,3 +225,47 @@ def reconcile_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ch.reconcile_daily(
         _table(spark, folder, "attribute_snapshot"), _table(spark, folder, "attribute_daily")
     )
+
+
+# -- batches and payloads ----------------------------------------------------
+
+_FIELDS = {c: OUTBOUND_NAMES[c] for c in PROFILE_COLUMNS[1:]}
+
+
+def _batches(changes: DataFrame) -> DataFrame:
+    return batching.assign_batches(changes, "wallet_username", MAX_KEYS)
+
+
+def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return _batches(_changes(spark, folder)).select("wallet_username", "batch_id")
+
+
+def join_batch_members(spark: SparkSession, folder: str) -> DataFrame:
+    changes = _changes(spark, folder)
+    return batching.join_batch_members(changes, _batches(changes), "wallet_username")
+
+
+def order_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.customer_order(_batches(_changes(spark, folder)), "wallet_username")
+
+
+def unpivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.unpivot_attributes(_changes(spark, folder), "wallet_username", _FIELDS)
+
+
+def nest_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.nest_attributes(_changes(spark, folder), "wallet_username", _FIELDS)
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.build_payloads(
+        _changes(spark, folder), "wallet_username", _FIELDS, CALLBACK_URL, MAX_KEYS
+    )
+
+
+def build_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return _payloads(spark, folder).select("batch_id", "n_customers", "body")
+
+
+def payload_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.payload_sizes(_payloads(spark, folder), len(_FIELDS))

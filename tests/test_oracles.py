@@ -42,3 +42,50 @@ def test_query_matches_sql(spark, dataset, name):
     query, sql = CASES[name]
     n = assert_same(query(spark, folder), con, sql)
     assert n > 0
+
+
+from attrsync import catalog_sql as cs  # noqa: E402
+
+MORE_CASES = {
+    "scan_table": (catalog.scan_table, cs.SCAN_TABLE_SQL),
+    "run_sql": (catalog.run_sql, cs.GROUP_TYPE_COUNTS_SQL),
+    "project_columns": (catalog.project_columns, cs.PROJECT_COLUMNS_SQL),
+    "project_except": (catalog.project_except, cs.PROJECT_EXCEPT_SQL),
+    "filter_like": (catalog.filter_like, cs.FILTER_LIKE_SQL),
+    "filter_tombstone": (catalog.filter_tombstone, cs.FILTER_TOMBSTONE_SQL),
+    "filter_before_today": (catalog.filter_before_today, cs.FILTER_BEFORE_TODAY_SQL),
+    "tag_source": (catalog.tag_source, cs.TAG_SOURCE_SQL),
+    "filter_equals": (catalog.filter_equals, cs.FILTER_EQUALS_SQL),
+    "rename_fields": (catalog.rename_fields, cs.RENAME_FIELDS_SQL),
+    "bool_to_text": (catalog.bool_to_text_counts, cs.BOOL_TO_TEXT_SQL),
+    "safe_timestamp": (catalog.safe_timestamp, cs.SAFE_TIMESTAMP_SQL),
+    "semi_join_known": (catalog.semi_join_known, cs.SEMI_JOIN_KNOWN_SQL),
+    "distinct_rows": (catalog.distinct_rows, cs.DISTINCT_ROWS_SQL),
+    "drop_all_duplicates": (catalog.drop_all_duplicates, cs.DROP_ALL_DUPLICATES_SQL),
+    "row_counts": (catalog.row_counts, cs.ROW_COUNTS_SQL),
+    "count_distinct_keys": (catalog.count_distinct_keys, cs.COUNT_DISTINCT_KEYS_SQL),
+    "latest_per_key": (catalog.latest_per_key, cs.LATEST_PER_KEY_SQL),
+    "union_by_name": (catalog.union_by_name, cs.UNION_BY_NAME_SQL),
+    "assign_batches": (catalog.assign_batches, cs.ASSIGN_BATCHES_SQL),
+    "join_batch_members": (catalog.join_batch_members, cs.JOIN_BATCH_MEMBERS_SQL),
+    "order_customers": (catalog.order_customers, cs.ORDER_CUSTOMERS_SQL),
+    "unpivot_attributes": (catalog.unpivot_attributes, cs.UNPIVOT_ATTRIBUTES_SQL),
+    "nest_attributes": (catalog.nest_attributes, cs.NEST_ATTRIBUTES_SQL),
+    "build_payloads": (catalog.build_payloads, cs.BUILD_PAYLOADS_SQL),
+}
+JSON_COLUMNS = ("Value", "attributes", "body")
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_job_matches_sql(spark, dataset, name):
+    folder, con = dataset
+    query, sql = MORE_CASES[name]
+    n = assert_same(query(spark, folder), con, sql, JSON_COLUMNS)
+    assert n > 0
+
+
+def test_payload_sizes_match_sql(spark, dataset):
+    folder, con = dataset
+    sizes = catalog.payload_size_report(spark, folder)
+    assert_same(sizes.select("batch_id", "n_customers", "n_attributes"), con, cs.PAYLOAD_SIZE_CHECK_SQL)
+    assert sizes.where("body_bytes <= 0").count() == 0
