@@ -19,6 +19,9 @@ from attrsync.operators import batches as batching
 from attrsync.operators import reshape, rows
 from attrsync.plans import changes as ch
 from attrsync.plans import profile as pf
+from attrsync.plans import reports
+from attrsync.sources import schemas
+from attrsync.sources.store import Table, work_dir
 from attrsync.sources.tables import load_sources, load_table, run_sql as bound_sql, scan_table as scan
 
 RUN_INSTANT = dt.datetime(2024, 6, 15, 12, 0, tzinfo=dt.timezone.utc)
@@ -36,6 +39,10 @@ OUTBOUND_NAMES = {
 }
 """Profile column to the CRM's field name."""
 
+QUARANTINE_SCHEMA = schemas.StructType(
+    schemas.BONUS_LEDGER.fields + [schemas.StructField("bad_field", schemas.StringType(), True)]
+)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_table(spark, folder, name)
@@ -269,3 +276,58 @@ def build_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_size_report(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.payload_sizes(_payloads(spark, folder), len(_FIELDS))
+
+
+# -- reports -----------------------------------------------------------------
+
+def run_report_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.run_report_counts(
+        _profile(spark, folder),
+        _table(spark, folder, "attribute_snapshot"),
+        _table(spark, folder, "attribute_daily"),
+    )
+
+
+def conflicting_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.conflicting_key_report(
+        {
+            "attribute_snapshot": _table(spark, folder, "attribute_snapshot"),
+            "attribute_daily": _table(spark, folder, "attribute_daily"),
+            "build_profile": _profile(spark, folder),
+        }
+    )
+
+
+def stale_snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stale_snapshot_keys(
+        _table(spark, folder, "attribute_snapshot"), eligible_users(spark, folder)
+    )
+
+
+def attribute_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.attribute_change_breakdown(
+        _changes(spark, folder), _table(spark, folder, "attribute_snapshot")
+    )
+
+
+def audit_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.audit_changes_per_run(_table(spark, folder, "change_log"))
+
+
+def bonus_date_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    quarantine = Table(spark, work_dir(spark, "bonus_quarantine"), QUARANTINE_SCHEMA)
+    return reports.quarantine_bonus_rows(_table(spark, folder, "bonus_ledger"), quarantine)
+
+
+def approx_changed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_changed_customers(_changes(spark, folder))
+
+
+def approx_unclaimed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_quantiles(_profile(spark, folder), "number_of_unclaimed_active_bonuses")
+
+
+def source_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.source_intake_validation(
+        {name: _table(spark, folder, name) for name in reports.SOURCE_KEYS}
+    )

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from attrsync import catalog
@@ -89,3 +91,36 @@ def test_payload_sizes_match_sql(spark, dataset):
     sizes = catalog.payload_size_report(spark, folder)
     assert_same(sizes.select("batch_id", "n_customers", "n_attributes"), con, cs.PAYLOAD_SIZE_CHECK_SQL)
     assert sizes.where("body_bytes <= 0").count() == 0
+
+
+from attrsync.plans import reports  # noqa: E402
+
+REPORT_CASES = {
+    "run_report_counts": (catalog.run_report_counts, reports.RUN_REPORT_COUNTS_SQL),
+    "conflicting_key_report": (catalog.conflicting_key_report, reports.CONFLICTING_KEY_REPORT_SQL),
+    "stale_snapshot_keys": (catalog.stale_snapshot_keys, reports.STALE_SNAPSHOT_KEYS_SQL),
+    "attribute_change_breakdown": (catalog.attribute_change_breakdown, reports.ATTRIBUTE_CHANGE_BREAKDOWN_SQL),
+    "audit_changes_per_run": (catalog.audit_changes_per_run, reports.AUDIT_CHANGES_PER_RUN_SQL),
+    "source_intake_validation": (catalog.source_intake_validation, reports.SOURCE_INTAKE_VALIDATION_SQL),
+    "bonus_date_quarantine": (catalog.bonus_date_quarantine, reports.BONUS_DATE_QUARANTINE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_report_matches_sql(spark, dataset, name):
+    folder, con = dataset
+    query, sql = REPORT_CASES[name]
+    assert assert_same(query(spark, folder), con, sql) > 0
+
+
+def test_estimates_are_within_bounds(spark, dataset):
+    folder, _ = dataset
+    exact = catalog.count_distinct_keys(spark, folder).first()[0]
+    estimate = catalog.approx_changed_customers(spark, folder).first()[0]
+    assert abs(estimate - exact) <= 0.05 * exact
+    values = sorted(r[0] for r in catalog.build_profile(spark, folder).select("number_of_unclaimed_active_bonuses").collect())
+    n = len(values)
+    for row in catalog.approx_unclaimed_quantiles(spark, folder).collect():
+        target = math.ceil(row["quantile"] * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == row["value"]]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
