@@ -19,10 +19,16 @@ from attrsync.operators import batches as batching
 from attrsync.operators import reshape, rows
 from attrsync.plans import changes as ch
 from attrsync.plans import profile as pf
-from attrsync.plans import reports
+from attrsync.plans import reports, sync
 from attrsync.sources import schemas
+from attrsync.sources.crm import DryRunTransport
+from attrsync.sources.csv import csv_round_trip
 from attrsync.sources.store import Table, work_dir
-from attrsync.sources.tables import load_sources, load_table, run_sql as bound_sql, scan_table as scan
+from attrsync.sources.tables import load_sources, load_table, run_sql as bound_sql, scan_table as scan, table_path
+from attrsync.streaming import bonus as bonus_stream
+from attrsync.streaming import profile as profile_stream
+from attrsync.streaming import review as review_stream
+from attrsync.streaming.profile import StreamState
 
 RUN_INSTANT = dt.datetime(2024, 6, 15, 12, 0, tzinfo=dt.timezone.utc)
 """The run instant the stored tables describe."""
@@ -331,3 +337,59 @@ def source_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.source_intake_validation(
         {name: _table(spark, folder, name) for name in reports.SOURCE_KEYS}
     )
+
+
+# -- loads and delivery ------------------------------------------------------
+
+def csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    accounts = _table(spark, folder, "player_accounts")
+    return csv_round_trip(accounts, work_dir(spark, "csv_load"))
+
+
+def push_batches(spark: SparkSession, folder: str, transport=None) -> DataFrame:
+    """Send every body (a dry run answering 200 unless a transport is given)."""
+    receipts = Table(spark, work_dir(spark, "receipts"), schemas.RECEIPTS)
+    receipts.replace(spark.createDataFrame([], schemas.RECEIPTS))
+    sent = sync.deliver_payloads(
+        receipts, _payloads(spark, folder), transport or DryRunTransport(200), "push_batches"
+    )
+    return sent.select("batch_id", "status_code", "response")
+
+
+def deliver_change_batches(spark: SparkSession, folder: str, transport=None) -> DataFrame:
+    """Deliver the changes in capped batches (a dry run unless a transport is given)."""
+    receipts = Table(spark, work_dir(spark, "receipts"), schemas.RECEIPTS)
+    receipts.replace(spark.createDataFrame([], schemas.RECEIPTS))
+    sent = sync.deliver_payloads(
+        receipts, _payloads(spark, folder), transport or DryRunTransport(200), "deliver"
+    )
+    return sent.select("batch_id", "n_customers", "status_code", "outcome")
+
+
+# -- streams -----------------------------------------------------------------
+
+def stream_latest_review(spark: SparkSession, folder: str) -> DataFrame:
+    state = StreamState(work_dir(spark, "stream_state"))
+    return review_stream.stream_latest_review(
+        spark, table_path(folder, "review_history"), RULES.brand, state.reviews(spark), state.review_checkpoint
+    )
+
+
+def stream_unclaimed_bonus_counts(spark: SparkSession, folder: str) -> DataFrame:
+    state = StreamState(work_dir(spark, "stream_state"))
+    return bonus_stream.stream_unclaimed_bonus_counts(
+        spark, table_path(folder, "bonus_ledger"), RUN_INSTANT, state.grants(spark), state.bonus_checkpoint
+    )
+
+
+def stream_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return profile_stream.stream_profile_changes(
+        spark,
+        table_path(folder, "review_history"),
+        table_path(folder, "bonus_ledger"),
+        _table(spark, folder, "player_accounts"),
+        _table(spark, folder, "crm_customers"),
+        _table(spark, folder, "attribute_snapshot"),
+        RULES,
+        StreamState(work_dir(spark, "stream_state")),
+    )

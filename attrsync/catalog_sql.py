@@ -178,3 +178,5 @@ PAYLOAD_SIZE_CHECK_SQL = with_ctes(
 FROM members GROUP BY batch_id""",
 )
 """Batch sizes without body bytes, which depend on the encoder."""
+
+CSV_LOAD_SQL = "SELECT * FROM player_accounts"

@@ -141,8 +141,18 @@ def build_profile(sources: Sources, rules: ProfileRules) -> DataFrame:
     of the shuffle.
     """
     users = eligible_users(sources.accounts, sources.crm, rules)
-    review = latest_review(sources.reviews, rules.brand).select("username", "group_type")
+    review = latest_review(sources.reviews, rules.brand)
     counts = unclaimed_bonus_counts(filter_brand(sources.bonuses, rules.brand), rules.as_of)
+    return assemble_profile(users, review, counts)
+
+
+def assemble_profile(users: DataFrame, review: DataFrame, counts: DataFrame) -> DataFrame:
+    """Eligible users with their latest review group and unclaimed count, defaults filled.
+
+    ``review`` and ``counts`` must hold one row per username.
+    """
+    review = review.select("username", "group_type")
+    counts = counts.select("username", "number_of_unclaimed_active_bonuses")
     joined = enrich_with_review(users, review).join(counts, "username", "left")
     return joined.select(
         "wallet_username",
