@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A validity bound: a calendar date YYYY-M-D, optionally a space or "T" and
-# H:MM:SS with an optional fraction, optionally "Z" or a +HH:MM / -HH:MM offset.
+# H:MM:SS with an optional fraction, optionally "Z" or a +HH:MM / -HH:MM offset (up to 18:00).
 # \z anchors at the very end (Java's $ would also accept a trailing newline).
 BOUND_PATTERN = (
     r"^(\d{4})-(\d{1,2})-(\d{1,2})"
@@ -56,39 +56,26 @@ def override_if_different(new: Column, old: Column) -> Column:
 def parse_bound(text: Column) -> Column:
     """Parse free-text validity bounds into instants; NULL when unparsable.
 
-    Accepts exactly :data:`BOUND_PATTERN` with a real calendar date, hour 0-23,
-    minutes and seconds 0-59 and offsets up to 23:59.  A bound without a zone
-    is UTC; an offset is subtracted.  Fractions beyond microseconds are
-    truncated.  Never raises, whatever the text.
+    A text parses when it matches :data:`BOUND_PATTERN` as a whole and denotes
+    a real calendar date and time: hour 0-23, minutes and seconds 0-59, an
+    offset of at most 18:00 (the ISO-8601 range).  A bound without a zone is
+    UTC; an offset is applied.  Fractions beyond microseconds are truncated.
+    Never raises, whatever the text.
+
+    One match validates the shape.  The text is then completed with plain
+    string functions of the raw column (cheap to repeat): a date alone gets
+    midnight, a missing zone becomes ``Z``.  Spark's own timestamp cast parses
+    the result; it rejects impossible dates such as 2024-02-30 and hour 24
+    and applies the offset.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, BOUND_PATTERN, i)
-
-    def num(i: int, default: int = 0) -> Column:
-        raw = part(i)
-        return F.when(raw == "", F.lit(default)).otherwise(raw.cast("int"))
-
-    matched = text.rlike(BOUND_PATTERN)
-    hour, minute, second = num(4), num(5), num(6)
-    fraction = F.substring(F.concat(part(7), F.lit("0000000")), 2, 6)
-    seconds = F.concat(second.cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
-    zone = part(8)
-    offset_minutes = (
-        F.when((zone == "") | (zone == "Z"), F.lit(0))
-        .otherwise(
-            F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-        )
-    )
-    zone_ok = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).cast("int") <= 23) & (F.substring(zone, 5, 2).cast("int") <= 59)
-    )
-    wall = F.try_make_timestamp(
-        num(1), num(2), num(3), hour, minute, seconds, F.lit("UTC")
-    )
-    shifted = F.timestamp_micros(
-        F.unix_micros(wall) - offset_minutes.cast("bigint") * F.lit(60_000_000)
+    last = F.substring(text, -1, 1)
+    has_offset = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    zone_length = F.when(last == "Z", F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    wall_length = F.length(text) - zone_length
+    has_time = text.contains(" ") | text.contains("T")
+    completed = F.concat(
+        F.substring(text, F.lit(1), wall_length),
+        F.when(has_time, F.lit("")).otherwise(F.lit(" 00:00:00")),
+        F.when(zone_length == 0, F.lit("Z")).otherwise(F.substring(text, wall_length + 1, F.lit(6))),
     )
-    ok = matched & (hour <= 23) & (minute <= 59) & (second <= 59) & zone_ok
-    return F.when(ok, shifted)
+    return F.when(text.rlike(BOUND_PATTERN), completed.try_cast("timestamp"))

@@ -22,7 +22,10 @@ def with_ctes(ctes: dict[str, str], final: str) -> str:
 
 
 def duck_bound(column: str) -> str:
-    """DuckDB expression parsing a validity bound into a UTC TIMESTAMP, NULL if invalid."""
+    """DuckDB expression parsing a validity bound into a UTC TIMESTAMP, NULL if invalid.
+
+    Same grammar as :func:`attrsync.functions.parse_bound`: offsets up to 18:00.
+    """
     p = DUCK_BOUND_PATTERN
 
     def g(i: int) -> str:
@@ -38,8 +41,8 @@ def duck_bound(column: str) -> str:
         f"(CAST(substr({zone}, 2, 2) AS BIGINT) * 60 + CAST(substr({zone}, 5, 2) AS BIGINT)) END)"
     )
     zone_ok = (
-        f"({zone} IN ('', 'Z') OR (CAST(substr({zone}, 2, 2) AS INT) <= 23 "
-        f"AND CAST(substr({zone}, 5, 2) AS INT) <= 59))"
+        f"({zone} IN ('', 'Z') OR (CAST(substr({zone}, 5, 2) AS INT) <= 59 "
+        f"AND CAST(substr({zone}, 2, 2) AS INT) * 60 + CAST(substr({zone}, 5, 2) AS INT) <= 1080))"
     )
     micros = f"CAST(substr({g(7)} || '0000000', 2, 6) AS BIGINT)"
     valid = (
