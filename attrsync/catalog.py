@@ -62,6 +62,11 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return ch.detect_changes(_profile(spark, folder), _table(spark, folder, "attribute_snapshot"))
 
 
+def _stored_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change rows, checkpointed: for jobs that read them several times."""
+    return _changes(spark, folder).checkpoint()
+
+
 # -- scans and SQL -----------------------------------------------------------
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +259,7 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_batch_members(spark: SparkSession, folder: str) -> DataFrame:
-    changes = _changes(spark, folder)
+    changes = _stored_changes(spark, folder)
     return batching.join_batch_members(changes, _batches(changes), "wallet_username")
 
 
@@ -272,7 +277,7 @@ def nest_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.build_payloads(
-        _changes(spark, folder), "wallet_username", _FIELDS, CALLBACK_URL, MAX_KEYS
+        _stored_changes(spark, folder), "wallet_username", _FIELDS, CALLBACK_URL, MAX_KEYS
     )
 
 
@@ -312,7 +317,7 @@ def stale_snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return reports.attribute_change_breakdown(
-        _changes(spark, folder), _table(spark, folder, "attribute_snapshot")
+        _stored_changes(spark, folder), _table(spark, folder, "attribute_snapshot")
     )
 
 
