@@ -16,7 +16,10 @@ which makes retried appends (restarted runs, replayed stream batches) exactly
 once.  One writer per table at a time is assumed.  Nothing is ever deleted;
 old commits stay readable until an operator removes them.
 
-Paths go through the Hadoop FileSystem API, so any cluster file system works.
+Paths go through the Hadoop FileSystem API, so any cluster file system works;
+finding the committed folders takes one listing and one glob, however many
+commits there are.  A long append history (an audit log appended every hour)
+can be compacted by replacing the table with its own rows.
 """
 
 from __future__ import annotations
@@ -78,6 +81,8 @@ class Table:
         fs, root = _path(self.spark, self.location)
         if not fs.exists(root):
             return [], 0
+        markers = fs.globStatus(_path(self.spark, f"{self.location}/c*/{COMMIT_MARKER}")[1]) or []
+        committed = {m.getPath().getParent().getName() for m in markers}
         done, highest = [], 0
         for status in fs.listStatus(root):
             name = status.getPath().getName()
@@ -86,10 +91,8 @@ class Table:
                 continue
             seq = int(match.group(1))
             highest = max(highest, seq)
-            location = f"{self.location}/{name}"
-            marker = _path(self.spark, f"{location}/{COMMIT_MARKER}")[1]
-            if fs.exists(marker):
-                done.append(Commit(seq, match.group(2), match.group(3), location))
+            if name in committed:
+                done.append(Commit(seq, match.group(2), match.group(3), f"{self.location}/{name}"))
         done.sort(key=lambda c: c.seq)
         return done, highest
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from attrsync.plans.profile import active_bonus_rows
 from attrsync.sources import schemas
 from attrsync.sources.store import Table
-from attrsync.streaming.state import file_stream, run_to_end, upsert_batches
+from attrsync.streaming.state import append_updates, current_state, file_stream, open_state, run_to_end
 
 GRANT_KEYS = ("username", "tag_name", "insert_date")
 GRANTS = StructType(
@@ -48,15 +48,16 @@ def stream_grants(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume the ledger files under ``source`` into the per-grant table and return it."""
-    if not grants.exists():
-        grants.replace(spark.createDataFrame([], GRANTS))
+    """Consume the ledger files under ``source`` into the per-grant state and return it.
+
+    ``grants`` is the update log of the per-grant state (see
+    :mod:`attrsync.streaming.state`); its stored schema is set here.
+    """
+    log = open_state(spark, grants, GRANTS)
     state = grant_state(file_stream(spark, source, schemas.BONUS_LEDGER, max_files_per_trigger), as_of)
-    writer = state.writeStream.outputMode("update").foreachBatch(
-        upsert_batches(grants, list(GRANT_KEYS), lambda batch: batch)
-    )
+    writer = state.writeStream.outputMode("update").foreachBatch(append_updates(log, lambda batch: batch))
     run_to_end(writer, checkpoint)
-    return grants.read()
+    return current_state(log, GRANT_KEYS)
 
 
 def stream_unclaimed_bonus_counts(

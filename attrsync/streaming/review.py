@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from attrsync.plans.profile import filter_brand
 from attrsync.sources import schemas
 from attrsync.sources.store import Table
-from attrsync.streaming.state import file_stream, run_to_end, upsert_batches
+from attrsync.streaming.state import append_updates, current_state, file_stream, open_state, run_to_end
 
 LATEST_REVIEW = StructType(
     [StructField(c, StringType(), True) for c in ("username", "group_type", "email_type")]
@@ -48,14 +48,17 @@ def stream_latest_review(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume the review files under ``source`` and return the maintained latest reviews."""
-    if not state.exists():
-        state.replace(spark.createDataFrame([], LATEST_REVIEW))
+    """Consume the review files under ``source`` and return the maintained latest reviews.
+
+    ``state`` is the update log of the latest reviews (see
+    :mod:`attrsync.streaming.state`); its stored schema is set here.
+    """
+    log = open_state(spark, state, LATEST_REVIEW)
     best = latest_review_state(file_stream(spark, source, schemas.REVIEW_HISTORY, max_files_per_trigger), brand)
 
     def project(batch: DataFrame) -> DataFrame:
         return batch.select("username", "best.group_type", "best.email_type")
 
-    writer = best.writeStream.outputMode("update").foreachBatch(upsert_batches(state, ["username"], project))
+    writer = best.writeStream.outputMode("update").foreachBatch(append_updates(log, project))
     run_to_end(writer, checkpoint)
-    return state.read()
+    return current_state(log, ["username"])

@@ -1,4 +1,10 @@
-"""Keyed upserts of streaming updates into folder tables."""
+"""Keyed state kept by streams in folder tables, as an append-only update log.
+
+Each micro-batch appends the rows it updated, tagged with its batch id (a
+replayed batch is applied once).  The current state is the latest row per
+key, one top-1 window over the log; :func:`compact` folds the log back to one
+row per key when it grows long.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +12,55 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from attrsync.operators.rows import latest_per_key
 from attrsync.sources.store import Table
 
 
-def upsert_null_safe(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key (NULL equal to NULL) has no update, plus all updates."""
-    condition = None
-    for k in keys:
-        term = stored[k].eqNullSafe(updates[k])
-        condition = term if condition is None else condition & term
-    kept = stored.join(updates.select(*keys), condition, "left_anti")
-    return kept.unionByName(updates.select(*stored.columns))
+BATCH_COLUMN = "_batch"
+
+
+def state_schema(schema: StructType) -> StructType:
+    """The stored form of a keyed state: its columns plus the micro-batch id."""
+    return StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), False)])
 
 
-def upsert_batches(table: Table, keys: Sequence[str], project: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function upserting ``project(batch)`` into ``table`` once per batch id."""
+def append_updates(table: Table, project: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function appending ``project(batch)`` to ``table`` once per batch id.
+
+    Only the rows a micro-batch updated are written, so a batch costs its own
+    size, not the size of the whole state.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.replace(upsert_null_safe(table.read(), project(batch), keys), tag=f"batch-{batch_id}")
+        rows = project(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        table.append(rows, tag=f"batch-{batch_id}")
 
     return apply
 
 
+def current_state(table: Table, keys: Sequence[str]) -> DataFrame:
+    """The latest row per key (NULL equal to NULL) across all appended updates."""
+    latest = latest_per_key(table.read(), list(keys), [F.col(BATCH_COLUMN).desc()])
+    return latest.drop(BATCH_COLUMN)
+
+
+def compact(table: Table, keys: Sequence[str]) -> DataFrame:
+    """Replace the update history by the current state (one row per key)."""
+    latest = latest_per_key(table.read(), list(keys), [F.col(BATCH_COLUMN).desc()])
+    return table.replace(latest)
+
+
+def open_state(spark: SparkSession, table: Table, schema: StructType) -> Table:
+    """The state table with its stored schema, created empty if it does not exist."""
+    stored = table.with_schema(state_schema(schema))
+    if not stored.exists():
+        stored.replace(spark.createDataFrame([], stored.schema))
+    return stored
+
+
 def stream_id(checkpoint: str) -> str:
     """A stable name for a stream, derived from its checkpoint location."""
     return hashlib.sha256(checkpoint.encode("utf-8")).hexdigest()[:16]
