@@ -236,7 +236,7 @@ def detect_changes_full(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return ch.upsert_snapshot(_table(spark, folder, "attribute_snapshot"), _changes(spark, folder))
+    return ch.upsert_snapshot(_table(spark, folder, "attribute_snapshot"), _stored_changes(spark, folder))
 
 
 def reconcile_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,10 @@ def detect_changes_full(current: DataFrame, columns: Sequence[str] = PROFILE_COL
 
 
 def upsert_snapshot(snapshot: DataFrame, changes: DataFrame, key: str = PROFILE_KEY) -> DataFrame:
-    """Stored rows replaced whole by key with the changes; new keys inserted; nothing deleted."""
+    """Stored rows replaced whole by key with the changes; new keys inserted; nothing deleted.
+
+    ``changes`` is read twice (its keys and its rows); pass a materialized frame.
+    """
     return upsert_by_key(snapshot, changes, key)
 
 

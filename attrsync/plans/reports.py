@@ -60,10 +60,27 @@ def daily_conflict_keys(snapshot: DataFrame, daily: DataFrame, key: str = PROFIL
 def run_report_counts(
     profile: DataFrame, snapshot: DataFrame, daily: DataFrame, key: str = PROFILE_KEY
 ) -> DataFrame:
-    """One row of run figures: volumes, repeats, customers sent and conflicting keys."""
+    """One row of run figures: volumes, repeats, customers sent and conflicting keys.
+
+    The profile is computed once: the whole-row value counts are folded per
+    key, and every profile-side figure is a sum over those per-key rows.
+    """
     counts = value_counts(profile, snapshot)
-    changes = changes_from_counts(counts, "changed")
-    per_key = changes.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    changed = (F.col("_n_current") == 1) & (F.col("_n_stored") == 0)
+    per_key = counts.groupBy(key).agg(
+        F.sum("_n_stored").alias("_stored"),
+        F.sum("_n_current").alias("_current"),
+        F.sum(F.when(F.col("_n_current") >= 2, F.col("_n_current"))).alias("_repeated"),
+        F.count_if(changed).alias("_changes"),
+    )
+    run = per_key.agg(
+        F.sum("_stored").alias("snapshot_rows"),
+        F.sum("_current").alias("profile_rows"),
+        F.sum("_repeated").alias("repeated_profile_rows"),
+        F.sum("_changes").alias("change_rows"),
+        F.count_if((F.col("_changes") > 0) & F.col(key).isNotNull()).alias("changed_customers"),
+        F.count_if(F.col("_changes") >= 2).alias("conflicting_change_keys"),
+    )
     names = [
         "snapshot_rows",
         "profile_rows",
@@ -73,16 +90,13 @@ def run_report_counts(
         "conflicting_change_keys",
         "daily_conflict_keys",
     ]
-    parts = [
-        _metric(counts, "snapshot_rows", F.sum("_n_stored")),
-        _metric(counts, "profile_rows", F.sum("_n_current")),
-        _metric(counts, "repeated_profile_rows", F.sum(F.when(F.col("_n_current") >= 2, F.col("_n_current")))),
-        _metric(per_key, "change_rows", F.sum("rows")),
-        _metric(per_key, "changed_customers", F.count(F.col(key))),
-        _metric(per_key, "conflicting_change_keys", F.count_if(F.col("rows") >= 2)),
-        _metric(daily_conflict_keys(snapshot, daily, key), "daily_conflict_keys", F.count(F.lit(1))),
-    ]
-    return _figures(parts, names)
+    as_metrics = run.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("bigint").alias("value")) for n in names[:-1]])
+        ).alias("_m")
+    ).select("_m.metric", "_m.value")
+    daily_part = _metric(daily_conflict_keys(snapshot, daily, key), "daily_conflict_keys", F.count(F.lit(1)))
+    return _figures([as_metrics, daily_part], names)
 
 
 def conflicting_key_report(sources: dict[str, DataFrame], key: str = PROFILE_KEY) -> DataFrame:
