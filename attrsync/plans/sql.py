@@ -3,7 +3,7 @@
 Each plan module keeps, beside its code, a SQL constant per query that says
 in plain SQL what the query computes over the same tables.  The test suite
 runs those statements on DuckDB and compares them with the Spark plans.  They
-use the reference instant 2024-06-15 12:00:00 UTC, brand ``ACME`` and
+use the run instant 2024-06-15 12:00:00 UTC, brand ``ACME`` and
 tombstone ``deleted:gdpr``.
 """
 

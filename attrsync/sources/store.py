@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
-_COMMIT_NAME = re.compile(r"^c(\d{8})-(replace|append)(?:-(.+))?$")
+_COMMIT_NAME = re.compile(r"^c(\d{8,})-(replace|append)(?:-(.+))?$")
 WRITE_MODES = ("replace", "append")
 
 

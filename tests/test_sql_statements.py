@@ -12,7 +12,7 @@ import pytest
 from attrsync import catalog
 from attrsync.plans import changes, profile
 from tests.conftest import data_folder
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 CASES = {
     "eligible_users": (catalog.eligible_users, profile.ELIGIBLE_USERS_SQL),

@@ -89,3 +89,29 @@ def test_daily_reconcile_run_writes_a_new_version(spark):
     report = sync.daily_reconcile_run(store, sc.daily(spark))
     assert sc.rows(report.snapshot) == sorted(sc.EXPECTED_RECONCILED, key=repr)
     assert store.snapshot.live_commits()[-1].seq == before + 1
+
+
+class StopAfter:
+    """A fake endpoint that accepts ``n`` requests and then fails its task, stopping the run."""
+
+    def __init__(self, n: int):
+        self.n = n
+        self.sent = 0
+
+    def send(self, body: str):
+        if self.sent >= self.n:
+            raise RuntimeError("run stopped")
+        self.sent += 1
+        return 200, "ok"
+
+
+def test_restart_after_stop_ends_like_one_run(spark):
+    store = _store(spark)
+    with pytest.raises(Exception, match="run stopped"):
+        sync.hourly_sync_run(store, sc.sources(spark), StopAfter(1), sc.AS_OF, max_keys=1, **OPTIONS)
+    # A snapshot version cut off before its commit marker.
+    sc.snapshot(spark).write.parquet(f"{store.snapshot.location}/c00000077-replace")
+    report = sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(200), sc.AS_OF, max_keys=1, **OPTIONS)
+    assert sc.rows(report.snapshot) == sorted(sc.EXPECTED_PROFILE + [("W4", "FALSE", False, 0, "-")], key=repr)
+    assert store.audit_log.read().count() == 2
+    assert store.snapshot.live_commits()[-1].seq == 78
