@@ -321,6 +321,12 @@ def attribute_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def snapshot_daily_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.snapshot_daily_drift(
+        _table(spark, folder, "attribute_snapshot"), _table(spark, folder, "attribute_daily")
+    )
+
+
 def audit_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return reports.audit_changes_per_run(_table(spark, folder, "change_log"))
 

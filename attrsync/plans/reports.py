@@ -170,6 +170,67 @@ def attribute_change_breakdown(
     ).select("_f.field", "_f.rows")
 
 
+def snapshot_daily_drift(
+    snapshot: DataFrame, daily: DataFrame, key: str = PROFILE_KEY, columns: Sequence[str] = PROFILE_COLUMNS
+) -> DataFrame:
+    """Per attribute: stored rows whose value differs from the CRM's daily export.
+
+    Compares each stored row (non-NULL key) with the distinct daily rows of
+    its key, NULL equal to NULL: a row counts for an attribute when some
+    daily row of its key holds another value.  ``stored_rows`` counts the
+    stored rows whose key has daily rows at all, so the figures read as a
+    share.  This is the drift the daily reconciliation exists to fold back.
+
+    The export is summarised per key first (min, max and NULL count of each
+    attribute), so the join is one-to-one and a hot key is never paired row
+    by row.
+    """
+    attrs = [c for c in columns if c != key]
+    summary = (
+        daily.where(F.col(key).isNotNull())
+        .select(key, *attrs)
+        .distinct()
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_daily"),
+            *[
+                agg
+                for c in attrs
+                for agg in (
+                    F.min(c).alias(f"_min_{c}"),
+                    F.max(c).alias(f"_max_{c}"),
+                    F.count(c).alias(f"_set_{c}"),
+                )
+            ],
+        )
+    )
+    paired = snapshot.where(F.col(key).isNotNull()).join(summary, key)
+
+    def differs(c: str) -> F.Column:
+        mixed = ~F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) | (
+            (F.col(f"_set_{c}") > 0) & (F.col(f"_set_{c}") < F.col("_daily"))
+        )
+        return mixed | ~F.col(c).eqNullSafe(F.col(f"_min_{c}"))
+
+    figures = paired.agg(
+        F.count(F.lit(1)).alias("_stored"), *[F.count_if(differs(c)).alias(c) for c in attrs]
+    )
+    return figures.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("field"),
+                        F.col(c).cast("bigint").alias("drifted_rows"),
+                        F.col("_stored").cast("bigint").alias("stored_rows"),
+                    )
+                    for c in attrs
+                ]
+            )
+        ).alias("_f")
+    ).select("_f.field", "_f.drifted_rows", "_f.stored_rows")
+
+
 def audit_changes_per_run(log: DataFrame, time_column: str = "update_time", key: str = PROFILE_KEY) -> DataFrame:
     """Per run instant: rows appended, distinct customers, and rows beyond the distinct ones."""
     distinct = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -345,3 +406,26 @@ FROM (SELECT *,
       FROM bonus_ledger)
 WHERE bad_start OR bad_end
 """
+
+SNAPSHOT_DAILY_DRIFT_SQL = """
+WITH e AS (SELECT DISTINCT wallet_username, group_type, bonuses_not_allowed,
+                  number_of_unclaimed_active_bonuses, has_reached_any_limit
+           FROM attribute_daily WHERE wallet_username IS NOT NULL),
+paired AS (
+  SELECT s.*,
+         EXISTS (SELECT 1 FROM e WHERE e.wallet_username = s.wallet_username
+                 AND e.bonuses_not_allowed IS DISTINCT FROM s.bonuses_not_allowed) AS d1,
+         EXISTS (SELECT 1 FROM e WHERE e.wallet_username = s.wallet_username
+                 AND e.has_reached_any_limit IS DISTINCT FROM s.has_reached_any_limit) AS d2,
+         EXISTS (SELECT 1 FROM e WHERE e.wallet_username = s.wallet_username
+                 AND e.number_of_unclaimed_active_bonuses IS DISTINCT FROM s.number_of_unclaimed_active_bonuses) AS d3,
+         EXISTS (SELECT 1 FROM e WHERE e.wallet_username = s.wallet_username
+                 AND e.group_type IS DISTINCT FROM s.group_type) AS d4
+  FROM attribute_snapshot s
+  WHERE s.wallet_username IN (SELECT wallet_username FROM e)
+)
+SELECT 'bonuses_not_allowed' AS field, count(*) FILTER (WHERE d1) AS drifted_rows, count(*) AS stored_rows FROM paired
+UNION ALL SELECT 'has_reached_any_limit', count(*) FILTER (WHERE d2), count(*) FROM paired
+UNION ALL SELECT 'number_of_unclaimed_active_bonuses', count(*) FILTER (WHERE d3), count(*) FROM paired
+UNION ALL SELECT 'group_type', count(*) FILTER (WHERE d4), count(*) FROM paired
+"""

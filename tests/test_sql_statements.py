@@ -103,6 +103,11 @@ REPORT_CASES = {
     "audit_changes_per_run": (catalog.audit_changes_per_run, reports.AUDIT_CHANGES_PER_RUN_SQL),
     "source_intake_validation": (catalog.source_intake_validation, reports.SOURCE_INTAKE_VALIDATION_SQL),
     "bonus_date_quarantine": (catalog.bonus_date_quarantine, reports.BONUS_DATE_QUARANTINE_SQL),
+    "snapshot_daily_drift": (catalog.snapshot_daily_drift, reports.SNAPSHOT_DAILY_DRIFT_SQL),
+    "stream_latest_review": (catalog.stream_latest_review, profile.LATEST_REVIEW_SQL),
+    "stream_unclaimed_bonus_counts": (catalog.stream_unclaimed_bonus_counts, profile.UNCLAIMED_BONUS_COUNTS_SQL),
+    "stream_profile_changes": (catalog.stream_profile_changes, changes.DETECT_CHANGES_SQL),
+    "csv_load": (catalog.csv_load, cs.CSV_LOAD_SQL),
 }
 
 
