@@ -12,8 +12,9 @@ the change table, the audit log, the payloads and the receipts.  A run:
    (tagged by run, so a restarted run appends once);
 5. builds one body per balanced batch, sends the batches not yet accepted in
    this run, and writes their receipts in the same, single action;
-6. upserts only the changes of accepted batches into the snapshot and
-   writes it as a new version, which readers see only once complete.
+6. upserts only the changes of accepted batches into the snapshot: a new
+   commit holding just those rows, which readers see only once complete
+   (every ``max_deltas`` runs the snapshot is written whole instead).
 
 Restarting a stopped run with the same instant ends in the state of one
 uninterrupted run: the changes are recomputed against the latest complete
@@ -75,12 +76,18 @@ class ConflictingChangesError(RuntimeError):
 
 
 class SyncStore:
-    """The tables one sync job keeps under a root folder."""
+    """The tables one sync job keeps under a root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The snapshot advances by keyed upserts, so an hourly run writes only its
+    accepted changes; after ``max_deltas`` of them (and at every daily
+    reconciliation) the snapshot is written whole again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_deltas: int = 48):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.snapshot = Table(spark, f"{self.root}/snapshot", schemas.PROFILE)
+        self.max_deltas = max_deltas
+        self.snapshot = Table(spark, f"{self.root}/snapshot", schemas.PROFILE, key=PROFILE_KEY)
         self.changes = Table(spark, f"{self.root}/changes", schemas.PROFILE)
         self.audit_log = Table(spark, f"{self.root}/audit_log", schemas.AUDIT_LOG)
         self.payloads = Table(spark, f"{self.root}/payloads", PAYLOADS)
@@ -216,7 +223,10 @@ def sync_run(
         accepted_keys = batches.join(accepted, "batch_id", "left_semi").select(key)
         accepted_changes = changes.join(accepted_keys, key, "left_semi")
 
-    new_snapshot = store.snapshot.replace(upsert_snapshot(snapshot, accepted_changes, key))
+    if len(store.snapshot.live_commits()) > store.max_deltas:
+        new_snapshot = store.snapshot.replace(upsert_snapshot(snapshot, accepted_changes, key))
+    else:
+        new_snapshot = store.snapshot.upsert(accepted_changes)
     log.info("%s figures: %s", run, figures)
     return RunReport(run=run, figures=figures, receipts=receipts, snapshot=new_snapshot)
 

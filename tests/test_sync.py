@@ -114,4 +114,4 @@ def test_restart_after_stop_ends_like_one_run(spark):
     report = sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(200), sc.AS_OF, max_keys=1, **OPTIONS)
     assert sc.rows(report.snapshot) == sorted(sc.EXPECTED_PROFILE + [("W4", "FALSE", False, 0, "-")], key=repr)
     assert store.audit_log.read().count() == 2
-    assert store.snapshot.live_commits()[-1].seq == 78
+    assert store.snapshot.live_commits()[-1].seq == 78 and store.snapshot.live_commits()[-1].kind == "upsert"
