@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from attrsync import PROFILE_COLUMNS
 from attrsync.plans.changes import CHANGE_CTES
-from attrsync.plans.profile import PROFILE_CTES
 from attrsync.plans.sql import duck_bound, with_ctes
 
 _COLS = ", ".join(PROFILE_COLUMNS)
@@ -120,7 +119,7 @@ ASSIGN_BATCHES_SQL = with_ctes(BATCH_CTES, "SELECT wallet_username, batch_id FRO
 
 JOIN_BATCH_MEMBERS_SQL = with_ctes(
     BATCH_CTES,
-    f"SELECT c.*, b.batch_id FROM changes c JOIN batches b USING (wallet_username)",
+    "SELECT c.*, b.batch_id FROM changes c JOIN batches b USING (wallet_username)",
 )
 
 ORDER_CUSTOMERS_SQL = with_ctes(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from attrsync import PROFILE_COLUMNS, PROFILE_KEY
 from attrsync.functions import parse_bound
-from attrsync.plans.changes import CHANGE_CTES, changes_from_counts, value_counts
+from attrsync.plans.changes import CHANGE_CTES, value_counts
 from attrsync.plans.sql import duck_bound, with_ctes
 from attrsync.sources.store import Table
 

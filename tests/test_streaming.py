@@ -9,7 +9,6 @@ from attrsync.plans.changes import detect_changes
 from attrsync.plans.profile import ProfileRules, build_profile, latest_review, unclaimed_bonus_counts
 from attrsync.sources import schemas
 from attrsync.sources.store import Table, work_dir
-from attrsync.sources.tables import Sources
 from attrsync.streaming.audit import stream_audit_append
 from attrsync.streaming.bonus import stream_unclaimed_bonus_counts
 from attrsync.streaming.profile import StreamState, stream_profile_changes
