@@ -72,7 +72,14 @@ OUTBOUND_FIELDS = {
 
 
 class ConflictingChangesError(RuntimeError):
-    """A customer has two different change rows; they would displace each other every run."""
+    """A customer has two different change rows; they would displace each other every run.
+
+    ``figures`` holds the run's volumes up to the refusal; nothing was written or sent.
+    """
+
+    def __init__(self, message: str, figures: dict[str, int] | None = None):
+        super().__init__(message)
+        self.figures = dict(figures or {})
 
 
 class SyncStore:
@@ -180,13 +187,6 @@ def sync_run(
     profile = build_profile(sources, rules)
     counts = value_counts(profile, snapshot).checkpoint()
     changes = changes_from_counts(counts, mode)
-    if mode == "changed":
-        clash = conflicting_keys(changes, key).limit(5).collect()
-        if clash:
-            raise ConflictingChangesError(
-                f"{run}: customers with several different change rows, e.g. "
-                + ", ".join(str(r[key]) for r in clash)
-            )
     row = counts.agg(
         F.coalesce(F.sum("_n_stored"), F.lit(0)).alias("snapshot_rows"),
         F.coalesce(F.sum("_n_current"), F.lit(0)).alias("profile_rows"),
@@ -195,6 +195,14 @@ def sync_run(
         ),
     ).first()
     figures = {name: int(row[name]) for name in row.asDict()}
+    if mode == "changed":
+        clash = conflicting_keys(changes, key).limit(5).collect()
+        if clash:
+            raise ConflictingChangesError(
+                f"{run}: customers with several different change rows, e.g. "
+                + ", ".join(str(r[key]) for r in clash),
+                figures,
+            )
 
     changes = store.changes.replace(changes)
     store.audit_log.append(audit_rows(changes, as_of), tag=run)
@@ -256,20 +264,19 @@ def daily_reconcile_run(store: SyncStore, daily: DataFrame) -> RunReport:
     )
 
 
+REPLAY_FIGURES = (
+    "snapshot_rows",
+    "profile_rows",
+    "repeated_profile_rows",
+    "change_rows",
+    "changed_customers",
+    "batches",
+    "accepted_batches",
+)
 REPLAY_SCHEMA = StructType(
     [StructField("as_of", schemas.TimestampType(), False)]
-    + [
-        StructField(name, LongType(), False)
-        for name in (
-            "snapshot_rows",
-            "profile_rows",
-            "repeated_profile_rows",
-            "change_rows",
-            "changed_customers",
-            "batches",
-            "accepted_batches",
-        )
-    ]
+    + [StructField(name, LongType(), True) for name in REPLAY_FIGURES]
+    + [StructField("refused", schemas.BooleanType(), False)]
 )
 
 
@@ -278,10 +285,15 @@ def replay_hourly_sync(
 ) -> DataFrame:
     """Run the hourly sync at each instant in order, each from the snapshot the previous left.
 
-    Returns one row of figures per run.
+    Returns one row of figures per run.  A run refused for conflicting change
+    rows changes nothing; it is recorded with ``refused`` set, the figures it
+    reached and no batches, and the replay goes on.
     """
     rows = []
     for as_of in sorted(instants, key=as_utc):
-        report = hourly_sync_run(store, sources, transport, as_of, **options)
-        rows.append((as_utc(as_of), *[report.figures[f.name] for f in REPLAY_SCHEMA.fields[1:]]))
+        try:
+            figures, refused = hourly_sync_run(store, sources, transport, as_of, **options).figures, False
+        except ConflictingChangesError as error:
+            figures, refused = {**error.figures, "batches": 0, "accepted_batches": 0}, True
+        rows.append((as_utc(as_of), *[figures.get(name) for name in REPLAY_FIGURES], refused))
     return store.spark.createDataFrame(rows, REPLAY_SCHEMA)

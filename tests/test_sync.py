@@ -115,3 +115,17 @@ def test_restart_after_stop_ends_like_one_run(spark):
     assert sc.rows(report.snapshot) == sorted(sc.EXPECTED_PROFILE + [("W4", "FALSE", False, 0, "-")], key=repr)
     assert store.audit_log.read().count() == 2
     assert store.snapshot.live_commits()[-1].seq == 78 and store.snapshot.live_commits()[-1].kind == "upsert"
+
+
+def test_replay_records_refused_runs_and_goes_on(spark):
+    users = sc.USERS + [("ACME_z", "W3", "z", "2024-01-01 00:00:00", True, True)]
+    store = _store(spark)
+    earlier = sc.AS_OF.replace(hour=11)
+    out = sync.replay_hourly_sync(
+        store, sc.sources(spark, users), DryRunTransport(200), [sc.AS_OF, earlier], **{
+            k: v for k, v in OPTIONS.items()
+        }
+    ).orderBy("as_of").collect()
+    assert [r.refused for r in out] == [True, True]
+    assert out[0].profile_rows == 4 and out[0].batches == 0
+    assert sc.rows(store.snapshot.read()) == sorted(sc.SNAPSHOT, key=repr)
