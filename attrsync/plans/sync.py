@@ -14,7 +14,8 @@ the change table, the audit log, the payloads and the receipts.  A run:
    this run, and writes their receipts in the same, single action;
 6. upserts only the changes of accepted batches into the snapshot: a new
    commit holding just those rows, which readers see only once complete
-   (every ``max_deltas`` runs the snapshot is written whole instead).
+   (after ``max_deltas`` such commits the snapshot is written whole instead;
+   a run with nothing accepted writes no snapshot commit).
 
 Restarting a stopped run with the same instant ends in the state of one
 uninterrupted run: the changes are recomputed against the latest complete
@@ -212,11 +213,12 @@ def sync_run(
     figures.update({k: int(v) for k, v in change_figures.asDict().items()})
 
     empty_receipts = spark.createDataFrame([], schemas.RECEIPTS)
+    accepted_changes: DataFrame | None
     if figures["change_rows"] == 0:
         figures.update(batches=0, accepted_batches=0)
         store.payloads.replace(spark.createDataFrame([], PAYLOADS))
         receipts = empty_receipts
-        accepted_changes = changes.limit(0)
+        accepted_changes = None
     else:
         batches = assign_batches(changes, key, max_keys)
         payloads = store.payloads.replace(
@@ -231,7 +233,9 @@ def sync_run(
         accepted_keys = batches.join(accepted, "batch_id", "left_semi").select(key)
         accepted_changes = changes.join(accepted_keys, key, "left_semi")
 
-    if len(store.snapshot.live_commits()) > store.max_deltas:
+    if figures["accepted_batches"] == 0:
+        new_snapshot = store.snapshot.read()
+    elif len(store.snapshot.live_commits()) > store.max_deltas:
         new_snapshot = store.snapshot.replace(upsert_snapshot(snapshot, accepted_changes, key))
     else:
         new_snapshot = store.snapshot.upsert(accepted_changes)
