@@ -10,7 +10,8 @@ import math
 import pytest
 
 from attrsync import catalog
-from attrsync.plans import changes, profile
+from attrsync import catalog_sql as cs
+from attrsync.plans import changes, profile, reports
 from tests.conftest import data_folder
 from tests.sql_check import assert_same, duck
 
@@ -46,8 +47,6 @@ def test_query_matches_sql(spark, dataset, name):
     assert n > 0
 
 
-from attrsync import catalog_sql as cs  # noqa: E402
-
 MORE_CASES = {
     "scan_table": (catalog.scan_table, cs.SCAN_TABLE_SQL),
     "run_sql": (catalog.run_sql, cs.GROUP_TYPE_COUNTS_SQL),
@@ -93,8 +92,6 @@ def test_payload_sizes_match_sql(spark, dataset):
     assert sizes.where("body_bytes <= 0").count() == 0
 
 
-from attrsync.plans import reports  # noqa: E402
-
 REPORT_CASES = {
     "run_report_counts": (catalog.run_report_counts, reports.RUN_REPORT_COUNTS_SQL),
     "conflicting_key_report": (catalog.conflicting_key_report, reports.CONFLICTING_KEY_REPORT_SQL),
