@@ -101,6 +101,11 @@ class SyncStore:
         self.payloads = Table(spark, f"{self.root}/payloads", PAYLOADS)
         self.receipts = Table(spark, f"{self.root}/receipts", schemas.RECEIPTS)
 
+    def compact(self) -> None:
+        """Fold the snapshot's upserts and the audit log's hourly appends into one version each."""
+        self.snapshot.compact()
+        self.audit_log.compact()
+
     def initialise(self, snapshot: DataFrame, audit_log: DataFrame | None = None) -> SyncStore:
         """Start the store from existing snapshot and audit-log rows."""
         self.snapshot.replace(snapshot)

@@ -11,7 +11,10 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from attrsync.plans.profile import active_bonus_rows
 from attrsync.sources import schemas
 from attrsync.sources.store import Table
-from attrsync.streaming.state import append_updates, current_state, file_stream, open_state, run_to_end
+from attrsync.streaming.state import append_updates, compact, current_state, file_stream, open_state, run_to_end
+
+MAX_UPDATE_COMMITS = 200
+"""Update-log commits kept before the state is folded back to one row per key."""
 
 GRANT_KEYS = ("username", "tag_name", "insert_date")
 GRANTS = StructType(
@@ -57,6 +60,7 @@ def stream_grants(
     state = grant_state(file_stream(spark, source, schemas.BONUS_LEDGER, max_files_per_trigger), as_of)
     writer = state.writeStream.outputMode("update").foreachBatch(append_updates(log, lambda batch: batch))
     run_to_end(writer, checkpoint)
+    compact(log, GRANT_KEYS, max_commits=MAX_UPDATE_COMMITS)
     return current_state(log, GRANT_KEYS)
 
 

@@ -47,8 +47,13 @@ def current_state(table: Table, keys: Sequence[str]) -> DataFrame:
     return latest.drop(BATCH_COLUMN)
 
 
-def compact(table: Table, keys: Sequence[str]) -> DataFrame:
-    """Replace the update history by the current state (one row per key)."""
+def compact(table: Table, keys: Sequence[str], max_commits: int = 0) -> DataFrame:
+    """Replace the update history by the current state (one row per key).
+
+    With ``max_commits`` the log is compacted only once it holds more commits.
+    """
+    if max_commits and len(table.live_commits()) <= max_commits:
+        return table.read()
     latest = latest_per_key(table.read(), list(keys), [F.col(BATCH_COLUMN).desc()])
     return table.replace(latest)
 
