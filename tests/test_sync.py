@@ -129,3 +129,14 @@ def test_replay_records_refused_runs_and_goes_on(spark):
     assert [r.refused for r in out] == [True, True]
     assert out[0].profile_rows == 4 and out[0].batches == 0
     assert sc.rows(store.snapshot.read()) == sorted(sc.SNAPSHOT, key=repr)
+
+
+def test_store_compaction_keeps_every_row(spark):
+    store = _store(spark)
+    sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(200), sc.AS_OF, max_keys=1, **OPTIONS)
+    before_snapshot, before_audit = sc.rows(store.snapshot.read()), sc.rows(store.audit_log.read())
+    store.compact()
+    assert [c.kind for c in store.snapshot.live_commits()] == ["replace"]
+    assert [c.kind for c in store.audit_log.live_commits()] == ["replace"]
+    assert sc.rows(store.snapshot.read()) == before_snapshot
+    assert sc.rows(store.audit_log.read()) == before_audit
