@@ -141,6 +141,7 @@ def deliver_payloads(
     *,
     pause_s: float = 2.0,
     parallelism: int = 1,
+    n_batches: int | None = None,
 ) -> DataFrame:
     """Send the payloads of ``run`` not yet accepted and return this run's receipts.
 
@@ -156,7 +157,7 @@ def deliver_payloads(
     )
     hashed = payloads.withColumn("body_sha256", F.sha2("body", 256))
     pending = hashed.join(done, ["batch_id", "body_sha256"], "left_anti").drop("body_sha256")
-    several = payloads.limit(2).count() > 1
+    several = (n_batches if n_batches is not None else payloads.limit(2).count()) > 1
     sent = push_batches(pending, transport, pause_s if several else 0.0, parallelism)
     receipts.append(sent.withColumn("run", F.lit(run)))
     current = hashed.select("batch_id", "body_sha256")
@@ -231,7 +232,13 @@ def sync_run(
         )
         figures["batches"] = payloads.count()
         receipts = deliver_payloads(
-            store.receipts, payloads, transport, run, pause_s=pause_s, parallelism=parallelism
+            store.receipts,
+            payloads,
+            transport,
+            run,
+            pause_s=pause_s,
+            parallelism=parallelism,
+            n_batches=figures["batches"],
         )
         accepted = receipts.where(_accepted_outcome()).select("batch_id").distinct()
         figures["accepted_batches"] = accepted.count()
