@@ -20,35 +20,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrsync.llm.text import binary_texts, word_chunks
+from attrsync.llm.text import binary_texts, flat_words, slice_hashes, slices_by_size
 
 MINIMISER_WORDS = 3
 
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 """Text whose windows share a bucket, on average; buckets grow in number, not in size."""
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 8 << 20
 """Text that a task packs at a time; a passage repeated within it is sent once."""
 
-_SPAN = "doc_id long, check long, first int, stop int"
-
-
-class WordCodes(dict):
-    """A 32-bit code for each word, remembered up to a bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        code = self[word] = zlib.crc32(word)
-        return code
-
+PART_BYTES = 1 << 20
+"""Text that is split into words at a time."""
 
-class Numbers(dict):
-    """Words numbered from 0 in order of appearance."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
+_SPAN = "doc_id long, check long, first int, stop int"
 
 
 def _runs(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,49 +78,38 @@ def pack_windows(documents: DataFrame, window: int, buckets: int) -> DataFrame:
         doc_ids = np.array(ids, np.int64)[order]
         texts = [texts[i] for i in order]
         checks = np.array([zlib.crc32(t) for t in texts], np.int64)
-        codes, seen = WordCodes(), {}
-        found: list[tuple[int, bytes, int, int, int]] = []
-        done: list[tuple[int, int, int]] = []
-        for begin, _, words, bounds in word_chunks(texts):
-            sizes = np.diff(bounds)
-            doc = np.repeat(np.arange(len(sizes)), np.maximum(sizes - window + 1, 0))
+        pieces, owner, columns = [], {}, []
+        for first, last in slices_by_size(texts, PART_BYTES):
+            data, starts, stops, bounds = flat_words(texts[first:last])
+            sizes = np.maximum(np.diff(bounds) - window + 1, 0)
+            doc = np.repeat(np.arange(last - first), sizes)
             if not len(doc):
                 continue
-            at = np.arange(len(doc)) - np.repeat(
-                np.cumsum(np.maximum(sizes - window + 1, 0)) - np.maximum(sizes - window + 1, 0),
-                np.maximum(sizes - window + 1, 0),
-            )
+            at = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             place = bounds[doc] + at
-            low = _minimisers(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), window)[place]
-            same = np.concatenate([[False], (low[1:] == low[:-1]) & (doc[1:] == doc[:-1])])
-            starts, stops = _runs(same)
-            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-            joined = b" ".join(words)
-            begins = (ends - np.fromiter(map(len, words), np.int64, len(words)) - 1)[place[starts]].tolist()
-            finish = (ends[place[stops - 1] + window - 1] - 1).tolist()
-            rows = zip(
-                (low[starts] % np.uint64(buckets)).tolist(), begins, finish,
-                (doc[starts] + begin).tolist(), at[starts].tolist(), (stops - starts).tolist(),
-            )
-            for bucket, b, e, d, first, n in rows:
-                piece = joined[b:e]
-                if doc_ids[d] != doc_ids[seen.setdefault(piece, d)]:
-                    done.append((d, first, first + n + window - 1))
-                else:
-                    found.append((bucket, piece, d, first, n))
-        found.sort(key=lambda row: row[0])
-        if found:
-            bucket = np.array([row[0] for row in found])
-            doc, first, n = (np.array([row[k] for row in found], np.int64) for k in (2, 3, 4))
-            for lo, hi in zip(*_runs(np.concatenate([[False], bucket[1:] == bucket[:-1]]))):
-                keys = _pack([doc_ids[doc[lo:hi]], checks[doc[lo:hi]], first[lo:hi], n[lo:hi]])
-                words = b" ".join([row[1] for row in found[lo:hi]])
-                yield int(bucket[lo]), keys, zstandard.compress(words, 1)
-        if done:
-            doc, first, stop = np.array(done, np.int64).T
-            joins = np.concatenate([[False], (doc[1:] == doc[:-1]) & (first[1:] <= stop[:-1])])
-            lo, hi = _runs(joins)
-            spans = [doc_ids[doc[lo]], checks[doc[lo]], first[lo], stop[hi - 1]]
+            low = _minimisers(slice_hashes(data, starts, stops), window)[place]
+            lo, hi = _runs(np.concatenate([[False], (low[1:] == low[:-1]) & (doc[1:] == doc[:-1])]))
+            joined, doc = data.tobytes(), doc[lo] + first
+            begin, end = starts[place[lo]].tolist(), stops[place[hi - 1] + window - 1].tolist()
+            new = [joined[b:e] for b, e in zip(begin, end)]
+            source = np.fromiter(map(owner.setdefault, new, doc.tolist()), np.int64, len(new))
+            pieces += new
+            columns.append(np.array([(low[lo] % np.uint64(buckets)).astype(np.int64), doc, at[lo], hi - lo, source]))
+        if not pieces:
+            return
+        bucket, doc, at, n, source = np.concatenate(columns, axis=1)
+        repeated = doc_ids[doc] != doc_ids[source]
+        sent = np.flatnonzero(~repeated)
+        sent = sent[np.argsort(bucket[sent], kind="stable")]
+        for lo, hi in zip(*_runs(np.concatenate([[False], np.diff(bucket[sent]) == 0])[: len(sent)])):
+            rows = sent[lo:hi]
+            words = b" ".join([pieces[i] for i in rows.tolist()])
+            keys = _pack([doc_ids[doc[rows]], checks[doc[rows]], at[rows], n[rows]])
+            yield int(bucket[rows[0]]), keys, zstandard.compress(words, 1)
+        if repeated.any():
+            doc, at, stop = doc[repeated], at[repeated], (at + n)[repeated] + window - 1
+            lo, hi = _runs(np.concatenate([[False], (doc[1:] == doc[:-1]) & (at[1:] <= stop[:-1])]))
+            spans = [doc_ids[doc[lo]], checks[doc[lo]], at[lo], stop[hi - 1]]
             yield int(doc_ids[doc[0]] % buckets), _pack(spans), None
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,28 +141,27 @@ def pack_windows(documents: DataFrame, window: int, buckets: int) -> DataFrame:
     return rows_with_id.mapInArrow(rows, "bucket int, keys binary, words binary")
 
 
-def later_windows(words: np.ndarray, starts: np.ndarray, documents: np.ndarray, window: int) -> np.ndarray:
-    """Whether each window also starts in a smaller document.
+def later_windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Whether each window, the bytes from ``starts`` to ``stops``, also starts in a smaller document.
 
-    ``words`` numbers the words, a window is the ``window`` words from each of
-    ``starts``, and ``documents`` (ascending) has the document of each.  Windows
-    are grouped by a hash and compared word by word; should different windows
-    share a hash, another one is drawn.
+    ``documents`` (ascending) has the document of each.  Windows are grouped by
+    a hash and then compared byte by byte; should different windows share a
+    hash, another one is drawn.
     """
-    random = np.random.default_rng(len(words))
+    text, seed = data.tobytes(), 0
     while True:
-        weights = random.integers(0, 2**63, int(words.max()) + 1, np.uint64) | np.uint64(1)
-        mixed, step = np.zeros(len(starts), np.uint64), np.uint64(random.integers(0, 2**62) * 2 + 1)
-        for k in range(window):
-            mixed = mixed * step + weights[words[starts + k]]
+        mixed = slice_hashes(data, starts, stops, seed)
         order = np.argsort(mixed, kind="stable")
-        sorted_hashes = mixed[order]
-        lo, hi = _runs(np.concatenate([[False], sorted_hashes[1:] == sorted_hashes[:-1]]))
+        hashes = mixed[order]
+        lo, hi = _runs(np.concatenate([[False], hashes[1:] == hashes[:-1]]))
         leader = np.empty(len(order), np.int64)
         leader[order] = np.repeat(order[lo], hi - lo)
-        rows = np.flatnonzero(leader != np.arange(len(order)))
-        if all(np.array_equal(words[starts[rows] + k], words[starts[leader[rows]] + k]) for k in range(window)):
-            return documents > documents[leader]
+        later = documents > documents[leader]
+        rows, to = np.flatnonzero(later), leader[later]
+        own, other = ([text[b:e] for b, e in zip(starts[i].tolist(), stops[i].tolist())] for i in (rows, to))
+        if own == other:
+            return later
+        seed += 1
 
 
 def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -201,22 +174,23 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     buckets = 16 + size // BUCKET_BYTES
 
     def judge(batch: pa.Table) -> pa.Table:
-        spans, runs, numbers, words = [], [], Numbers(), []
+        spans, runs, words = [], [], []
         for keys, text in zip(batch.column("keys").to_pylist(), batch.column("words").to_pylist()):
             if text is None:
                 spans.append(_unpack(keys, 4))
-                continue
-            flat = zstandard.decompress(text).split()
-            runs.append(_unpack(keys, 4))
-            words.append(np.fromiter(map(numbers.__getitem__, flat), np.int32, len(flat)))
+            else:
+                runs.append(_unpack(keys, 4))
+                words.append(zstandard.decompress(text))
         if runs:
-            keys, flat = np.concatenate(runs, axis=1), np.concatenate(words)
+            keys = np.concatenate(runs, axis=1)
+            data, starts, stops, _ = flat_words(words)
             begins = np.cumsum(keys[3] + window - 1) - (keys[3] + window - 1)
             order = np.argsort(keys[0], kind="stable")
             keys, begins = keys[:, order], begins[order]
             run = np.repeat(np.arange(len(begins)), keys[3])
             within = np.arange(len(run)) - np.repeat(np.cumsum(keys[3]) - keys[3], keys[3])
-            later = np.flatnonzero(later_windows(flat, begins[run] + within, keys[0][run], window))
+            place = begins[run] + within
+            later = np.flatnonzero(later_windows(data, starts[place], stops[place + window - 1], keys[0][run]))
             if len(later):
                 run, at = run[later], (keys[2][run] + within)[later]
                 lo, hi = _runs(np.concatenate([[False], (run[1:] == run[:-1]) & (at[1:] == at[:-1] + 1)]))
