@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrsync.llm import packing, repeats, simhash
-from attrsync.llm.text import WHITE_SPACE
+from attrsync.llm import decontamination, packing, repeats, simhash
+from attrsync.llm import toxicity as toxic
+from attrsync.llm.text import WHITE_SPACE, id_remainder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +31,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), word_tokenizer())
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from three quarters of the labelled ones."""
+    documents, fold = _table(spark, folder, "documents"), id_remainder("doc_id", 4)
+    model = toxic.fit_toxicity(documents, _table(spark, folder, "labels"), fold != 2)
+    scored = documents.select("doc_id", (fold == 2).alias("held_out"), toxic.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxic.TOXIC_FROM).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and where."""
+    return decontamination.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among its near copies."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
@@ -38,6 +52,6 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document loses because an earlier document has them, and a digest of what stays."""
-    kept = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"), counts=True)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

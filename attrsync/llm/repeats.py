@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from attrsync.llm.text import binary_texts, flat_words, slice_hashes, slices_by_size
 
@@ -105,7 +106,7 @@ def pack_windows(documents: DataFrame, window: int, buckets: int) -> DataFrame:
             rows = sent[lo:hi]
             words = b" ".join([pieces[i] for i in rows.tolist()])
             keys = _pack([doc_ids[doc[rows]], checks[doc[rows]], at[rows], n[rows]])
-            yield int(bucket[rows[0]]), keys, zstandard.compress(words, 1)
+            yield int(bucket[rows[0]]), keys, zstandard.compress(words, 3)
         if repeated.any():
             doc, at, stop = doc[repeated], at[repeated], (at + n)[repeated] + window - 1
             lo, hi = _runs(np.concatenate([[False], (doc[1:] == doc[:-1]) & (at[1:] <= stop[:-1])]))
@@ -215,37 +216,34 @@ def _cut(text: bytes, firsts: list[int], stops: list[int]) -> tuple[bytes, int,
     return kept.rstrip(), count, int(count - keep.sum())
 
 
-def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
+def without_repeats(documents: DataFrame, window: int = 13, counts: bool = False) -> DataFrame:
     """``documents`` with each passage kept only in the document with the smallest id that has it.
 
     Every word is cut that lies under a window of ``window`` words which also
-    starts in a document with a smaller id, judged on the texts as given.  Adds
-    ``n_words`` (before) and ``n_removed``; any columns of those names are
-    replaced.  Texts that lose nothing are unchanged, NULL included.  Rows
-    without an id neither lose words nor count as the source of a passage, and
-    of equal rows with one id all keep their words.
+    starts in a document with a smaller id, judged on the texts as given.  Texts
+    that lose nothing are unchanged, NULL included.  Rows without an id neither
+    lose words nor count as the source of a passage, and of equal rows with one
+    id all keep their words.  ``counts`` adds ``n_words`` (before) and
+    ``n_removed``, in place of any columns of those names.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *_, firsts, stops = (c.to_pylist() if k >= batch.num_columns - 2 else None for k, c in enumerate(batch.columns))
             texts, before, gone = [], [], []
-            for text, first, stop in zip(batch.column("text").cast(pa.binary()).to_pylist(), firsts, stops):
+            for text, first, stop in zip(batch.column(text_at).cast(pa.binary()).to_pylist(), firsts, stops):
                 n = k = 0
                 if first:
                     text, n, k = _cut(text, first, stop)
-                elif text is not None:
+                elif counts and text is not None:
                     n = len(text.split())
                 texts.append(text)
                 before.append(n)
                 gone.append(k)
-            new = {
-                "text": pa.array(texts, pa.binary()).cast(pa.string()),
-                "n_words": pa.array(before, pa.int64()),
-                "n_removed": pa.array(gone, pa.int64()),
-            }
-            kept = [new.pop(c) if c in new else batch.column(c) for c in batch.schema.names[:-2]]
-            yield pa.RecordBatch.from_arrays([*kept, *new.values()], [*batch.schema.names[:-2], *new])
+            kept = batch.columns[:-2]
+            kept[text_at] = pa.array(texts, pa.binary()).cast(pa.string())
+            added = [pa.array(before, pa.int64()), pa.array(gone, pa.int64())] if counts else []
+            yield pa.RecordBatch.from_arrays([*kept, *added], schema.names)
 
     spans = (
         repeated_spans(documents, window)
@@ -253,13 +251,15 @@ def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
         .agg(F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop"))
         .select(F.col("doc_id").alias("span_doc"), "check", "first", "stop")
     )
-    base = documents.drop("n_words", "n_removed")
+    base = documents.drop("n_words", "n_removed") if counts else documents
     base = base.withColumn("text", F.col("text").cast("string"))
-    names = [F.col(f"d.`{c}`") for c in base.columns]
+    own = [F.col(f"d.`{c}`").alias(f"own_{k}") for k, c in enumerate(base.columns)]
     joined = base.alias("d").join(
         spans.alias("s"),
         (F.col("d.doc_id") == F.col("s.span_doc")) & (F.crc32(F.col("d.text").cast("binary")) == F.col("s.check")),
         "left",
     )
-    schema = base.schema.add("n_words", "long").add("n_removed", "long")
-    return joined.select(*names, "s.first", "s.stop").mapInArrow(cut, schema)
+    schema, text_at = StructType(list(base.schema)), base.columns.index("text")
+    if counts:
+        schema = schema.add("n_words", "long").add("n_removed", "long")
+    return joined.select(*own, "s.first", "s.stop").mapInArrow(cut, schema)
