@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from attrsync.llm.text import binary_texts, word_chunks
+from attrsync.llm.text import binary_texts, small_batches, word_chunks
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 """Words whose token ids a task remembers at once; it starts over beyond that."""
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -170,7 +170,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = WordTokens(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, rows = batch.column(0).to_pylist(), []
             for first, last, words, bounds in word_chunks(binary_texts(batch.column(1))):
                 tokens.learn(words)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from attrsync.llm.text import binary_texts, flat_words, slice_hashes, slices_by_size
+from attrsync.llm.text import binary_texts, flat_words, slice_hashes, slices_by_size, small_batches
 
 MINIMISER_WORDS = 3
 
@@ -125,7 +125,7 @@ def pack_windows(documents: DataFrame, window: int, buckets: int) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "keys", "words"]
             )
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for key, text in zip(batch.column(0).to_pylist(), binary_texts(batch.column(1))):
                 ids.append(key)
                 texts.append(text)
@@ -228,7 +228,7 @@ def without_repeats(documents: DataFrame, window: int = 13, counts: bool = False
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             *_, firsts, stops = (c.to_pylist() if k >= batch.num_columns - 2 else None for k, c in enumerate(batch.columns))
             texts, before, gone = [], [], []
             for text, first, stop in zip(batch.column(text_at).cast(pa.binary()).to_pylist(), firsts, stops):

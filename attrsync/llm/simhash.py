@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.llm.components import component_roots, spanning_links
-from attrsync.llm.text import binary_texts, word_chunks
+from attrsync.llm.text import binary_texts, small_batches, word_chunks
 
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 """First bit and width of each segment of a fingerprint."""
@@ -30,7 +30,7 @@ CODED_BITS = 15
 DISTANCE = 4
 """The largest distance that the three segments are made for."""
 
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 500_000
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -44,7 +44,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
-        for batch in batches:
+        for batch in small_batches(batches):
             found = np.zeros(batch.num_rows, np.uint64)
             for first, last, words, bounds in word_chunks(binary_texts(batch.column(1)), lower=True):
                 ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1

@@ -31,8 +31,15 @@ def binary_texts(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few rows, so that no task holds many texts twice."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def word_chunks(
-    texts: list[bytes], lower: bool = False, size: int = 4 << 20
+    texts: list[bytes], lower: bool = False, size: int = 1 << 20
 ) -> Iterator[tuple[int, int, list[bytes], np.ndarray]]:
     """Slices of about ``size`` bytes: first text, end, their words in one list, and where each text's words begin.
 
