@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrsync.llm import decontamination, packing, repeats, simhash
+from attrsync.llm import decontamination, embeddings, html_text, language_model, packing, quality, repeats, sharding, simhash
 from attrsync.llm import toxicity as toxic
 from attrsync.llm.text import WHITE_SPACE, id_remainder
 
@@ -55,3 +55,47 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"), counts=True)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under the language model and under word frequencies alone.
+
+    A fifth of the documents is held out: the model never sees their texts.
+    """
+    documents, fold = _table(spark, folder, "documents"), id_remainder("doc_id", 5)
+    model = language_model.fit_language_model(documents.where(fold != 1))
+    return language_model.score_texts(documents, model).select(
+        "doc_id",
+        (fold == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.corpus.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document, 24 shards of nearly equal bytes with equal texts together."""
+    shards = sharding.shard_by_bytes(_table(spark, folder, "documents"), shards=24)
+    return shards.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, learnt from four fifths of the labelled ones."""
+    documents, fold = _table(spark, folder, "documents"), id_remainder("doc_id", 5)
+    weights = quality.fit_quality(documents, _table(spark, folder, "labels"), fold != 0)
+    scored = documents.select("doc_id", (fold == 0).alias("held_out"), quality.quality(weights, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD_FROM).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other embeddings lie within a cosine of 0.9 of each, and which one stands for its group."""
+    return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.9)

@@ -25,6 +25,8 @@ TRAINING_ROWS = 10_000
 HASH_BITS = 18
 PASSES = 4
 GOOD_FROM = 0.3
+"""Probability from which a document is called good."""
+
 SCALE = 10.0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
