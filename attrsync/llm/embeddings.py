@@ -92,8 +92,8 @@ def close_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
                 i, j = i[first_meeting], j[first_meeting]
                 if not len(i):
                     continue
-                node, where = np.unique(rep[i], return_inverse=True)
-                links = np.bincount(where, weights=size[j]).astype(np.int64)
+                node, where = np.unique(np.concatenate([rep[i], rep[j]]), return_inverse=True)
+                links = np.bincount(where[: len(i)], weights=size[j], minlength=len(node)).astype(np.int64)
                 root = node.copy()
                 linked, lowest = spanning_links(rep[i], rep[j])
                 root[np.searchsorted(node, linked)] = lowest

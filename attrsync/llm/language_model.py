@@ -97,8 +97,8 @@ def count_words(training: DataFrame) -> tuple[DataFrame, Corpus]:
     counts = counted.groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")).checkpoint()
     totals = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     texts = training.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word", "n", "ending").toPandas()
-    words, n, ending = (top[c].to_numpy(np.int64) for c in top.columns)
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word", "n", "ending").toArrow()
+    words, n, ending = (column.to_numpy() for column in top.columns)
     order = np.argsort(words)
     own = np.where(order < OWN_CLASSES, order + 1, 0)
     frequent = (words[order], n[order], ending[order], own)
@@ -138,9 +138,9 @@ def _pair_counts(training: DataFrame, corpus: Corpus) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
     counted = training.select(F.col("text").cast("string")).mapInArrow(count, "pair long, n long")
-    pairs = counted.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(CLASSES * CLASSES)
-    table[pairs["pair"].to_numpy(np.int64)] = pairs["n"].to_numpy()
+    table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return table.reshape(CLASSES, CLASSES)
 
 

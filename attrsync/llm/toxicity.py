@@ -147,7 +147,7 @@ def _learn_words(sample: DataFrame) -> ToxicityModel:
     toxic, clean = sizes.get(1, 0) + 0.5, sizes.get(0, 0) + 0.5
 
     def odds(frame: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = frame.select("key", "toxic", "clean").toPandas().sort_values("key")
+        rows = frame.select("key", "toxic", "clean").toArrow()
         order = np.argsort(rows["key"].to_numpy().view(np.uint64))
         return tuple(rows[c].to_numpy()[order] for c in ("key", "toxic", "clean"))
 
