@@ -12,10 +12,9 @@ the change table, the audit log, the payloads and the receipts.  A run:
    (tagged by run, so a restarted run appends once);
 5. builds one body per balanced batch, sends the batches not yet accepted in
    this run, and writes their receipts in the same, single action;
-6. upserts only the changes of accepted batches into the snapshot: a new
-   commit holding just those rows, which readers see only once complete
-   (after ``max_deltas`` such commits the snapshot is written whole instead;
-   a run with nothing accepted writes no snapshot commit).
+6. writes the snapshot, with the changes of accepted batches folded in, as a
+   complete new version, which readers see only once it is complete (a run
+   with nothing accepted leaves the stored version).
 
 Restarting a stopped run with the same instant ends in the state of one
 uninterrupted run: the changes are recomputed against the latest complete
@@ -36,6 +35,7 @@ from attrsync import PROFILE_COLUMNS, PROFILE_KEY
 from attrsync.functions import as_utc
 from attrsync.operators.batches import assign_batches
 from attrsync.operators.reshape import build_payloads
+from attrsync.operators.rows import latest_per_key
 from attrsync.plans.changes import (
     CHANGE_MODES,
     audit_rows,
@@ -86,24 +86,21 @@ class ConflictingChangesError(RuntimeError):
 class SyncStore:
     """The tables one sync job keeps under a root folder.
 
-    The snapshot advances by keyed upserts, so an hourly run writes only its
-    accepted changes; after ``max_deltas`` of them (and at every daily
-    reconciliation) the snapshot is written whole again.
+    Every run with accepted changes leaves one complete new version of the
+    snapshot.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_deltas: int = 48):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.max_deltas = max_deltas
-        self.snapshot = Table(spark, f"{self.root}/snapshot", schemas.PROFILE, key=PROFILE_KEY)
+        self.snapshot = Table(spark, f"{self.root}/snapshot", schemas.PROFILE)
         self.changes = Table(spark, f"{self.root}/changes", schemas.PROFILE)
         self.audit_log = Table(spark, f"{self.root}/audit_log", schemas.AUDIT_LOG)
         self.payloads = Table(spark, f"{self.root}/payloads", PAYLOADS)
         self.receipts = Table(spark, f"{self.root}/receipts", schemas.RECEIPTS)
 
     def compact(self) -> None:
-        """Fold the snapshot's upserts and the audit log's hourly appends into one version each."""
-        self.snapshot.compact()
+        """Fold the audit log's hourly appends into one version."""
         self.audit_log.compact()
 
     def initialise(self, snapshot: DataFrame, audit_log: DataFrame | None = None) -> SyncStore:
@@ -161,11 +158,9 @@ def deliver_payloads(
     sent = push_batches(pending, transport, pause_s if several else 0.0, parallelism)
     receipts.append(sent.withColumn("run", F.lit(run)))
     current = hashed.select("batch_id", "body_sha256")
-    return (
-        receipts.read()
-        .where(F.col("run") == run)
-        .join(current, ["batch_id", "body_sha256"], "left_semi")
-    )
+    own = receipts.read().where(F.col("run") == run).join(current, ["batch_id", "body_sha256"], "left_semi")
+    # A batch is sent again only while no attempt was accepted, so an accepted receipt is its last.
+    return latest_per_key(own, ["batch_id"], [_accepted_outcome().desc()])
 
 
 def sync_run(
@@ -247,10 +242,8 @@ def sync_run(
 
     if figures["accepted_batches"] == 0:
         new_snapshot = store.snapshot.read()
-    elif len(store.snapshot.live_commits()) > store.max_deltas:
-        new_snapshot = store.snapshot.replace(upsert_snapshot(snapshot, accepted_changes, key))
     else:
-        new_snapshot = store.snapshot.upsert(accepted_changes)
+        new_snapshot = store.snapshot.replace(upsert_snapshot(snapshot, accepted_changes, key))
     log.info("%s figures: %s", run, figures)
     return RunReport(run=run, figures=figures, receipts=receipts, snapshot=new_snapshot)
 
@@ -280,6 +273,19 @@ def daily_reconcile_run(store: SyncStore, daily: DataFrame) -> RunReport:
     )
 
 
+def reconcile_then_sync_run(
+    store: SyncStore, daily: DataFrame, sources: Sources, transport, as_of: dt.datetime, **options
+) -> RunReport:
+    """The early-morning run: store the reconciled snapshot, then run the hourly sync from it.
+
+    A sync refused for conflicting changes leaves the reconciled snapshot stored.
+    """
+    reconciled = daily_reconcile_run(store, daily)
+    report = hourly_sync_run(store, sources, transport, as_of, **options)
+    report.figures.update(reconciled.figures)
+    return report
+
+
 REPLAY_FIGURES = (
     "snapshot_rows",
     "profile_rows",

@@ -8,13 +8,8 @@ every change as a new *commit* folder next to the old ones::
     <root>/c00000002-append-<tag>/      rows added on top
     <root>/c00000002-.../_COMMITTED     written only after the data is complete
 
-A reader takes the latest committed ``replace`` and applies every committed
-``append`` (rows added) and ``upsert`` (rows replacing all stored rows of
-their keys) after it, in order.  Upserts let a keyed table change by the size
-of the change instead of being rewritten whole: stored rows whose key occurs
-in later upserts are dropped by an anti-join against those (small) key sets,
-and of several upserts of one key the latest wins.  :meth:`Table.compact`
-folds the history into one ``replace``.  A failed or interrupted write leaves a folder without
+A reader takes the latest committed ``replace`` (or ``compact``, which
+:meth:`Table.compact` writes) and every ``append`` after it.  A failed or interrupted write leaves a folder without
 ``_COMMITTED``, which readers ignore, so readers always see a complete version.
 Appends carry a tag; appending a tag that is already committed is a no-op,
 which makes retried appends (restarted runs, replayed stream batches) exactly
@@ -23,8 +18,7 @@ old commits stay readable until an operator removes them.
 
 Paths go through the Hadoop FileSystem API, so any cluster file system works;
 finding the committed folders takes one listing and one glob, however many
-commits there are.  A long append history (an audit log appended every hour)
-can be compacted by replacing the table with its own rows.
+commits there are.
 """
 
 from __future__ import annotations
@@ -33,12 +27,12 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
-_COMMIT_NAME = re.compile(r"^c(\d{8,})-(replace|append|upsert)(?:-(.+))?$")
+_COMMIT_NAME = re.compile(r"^c(\d{8,})-(replace|append|compact)(?:-(.+))?$")
 WRITE_MODES = ("replace", "append")
 
 
@@ -72,15 +66,14 @@ class Commit:
 class Table:
     """A table stored as a folder of commits; see the module documentation."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, key: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
-        self.key = key
 
     def with_schema(self, schema: StructType) -> Table:
         """The same folder read with another schema (after a replace changed it)."""
-        return Table(self.spark, self.location, schema, self.key)
+        return Table(self.spark, self.location, schema)
 
     # -- listing -----------------------------------------------------------
     def _commits(self) -> tuple[list[Commit], int]:
@@ -105,14 +98,20 @@ class Table:
     def live_commits(self) -> list[Commit]:
         """The committed folders a reader combines: last replace and later appends."""
         done, _ = self._commits()
-        start = max((i for i, c in enumerate(done) if c.kind == "replace"), default=0)
+        start = max((i for i, c in enumerate(done) if c.kind in ("replace", "compact")), default=0)
         return done[start:]
 
+    def next_commit(self) -> int:
+        """The number that the next commit gets; larger than that of any stored row's commit."""
+        return self._commits()[1] + 1
+
     def exists(self) -> bool:
         return bool(self.live_commits())
 
     def has_tag(self, tag: str) -> bool:
-        return any(c.tag == tag for c in self.live_commits())
+        done, _ = self._commits()
+        start = max((i for i, c in enumerate(done) if c.kind == "replace"), default=0)
+        return any(c.tag == tag for c in done[start:])
 
     # -- reading -----------------------------------------------------------
     def _scan(self, commits: list[Commit]) -> DataFrame:
@@ -121,40 +120,7 @@ class Table:
     def read(self) -> DataFrame:
         """All rows of the table; an empty frame if nothing was committed yet."""
         commits = self.live_commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        rows, run = None, []
-        for commit in commits + [Commit(0, "end", None, "")]:
-            if run and commit.kind != run[-1].kind:
-                rows = self._apply(rows, run)
-                run = []
-            run.append(commit)
-        return rows
-
-    def _apply(self, rows: DataFrame | None, run: list[Commit]) -> DataFrame:
-        """Apply consecutive commits of one kind to ``rows``."""
-        kind = run[0].kind
-        if kind in ("replace", "append"):
-            added = self._scan(run)
-            return added if rows is None else rows.unionByName(added)
-        key = self.key
-        deltas = [self._scan([c]).withColumn("_commit", F.lit(c.seq)) for c in run]
-        delta = deltas[0]
-        for more in deltas[1:]:
-            delta = delta.unionByName(more)
-        newest = F.max("_commit").over(Window.partitionBy(key))
-        latest = (
-            delta.where(F.col(key).isNotNull())
-            .withColumn("_newest", newest)
-            .where(F.col("_commit") == F.col("_newest"))
-            .drop("_newest")
-        )
-        incoming = latest.unionByName(delta.where(F.col(key).isNull())).drop("_commit")
-        keys = delta.select(key).where(F.col(key).isNotNull()).distinct()
-        kept = rows.where(F.col(key).isNull()).unionByName(
-            rows.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
-        )
-        return kept.unionByName(incoming)
+        return self._scan(commits) if commits else self.spark.createDataFrame([], self.schema)
 
     # -- writing -----------------------------------------------------------
     def _align(self, df: DataFrame) -> DataFrame:
@@ -202,23 +168,16 @@ class Table:
             self._commit(self._align(df), "append", tag)
         return self.read()
 
-    def upsert(self, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Replace all stored rows of the keys in ``df`` by its rows, insert new keys.
+    def compact(self, rows: DataFrame | None = None) -> DataFrame:
+        """Fold the appends since the last replacement into one complete version and return the table.
 
-        Writes only ``df``; rows with a NULL key are added.  Needs a keyed table.
+        Tags stay known, so an append made before is still applied only once.
+        ``rows`` stores a shorter form of the same content.
         """
-        if self.key is None:
-            raise ValueError(f"{self.location}: upsert needs a table key")
-        if not self.exists():
-            raise ValueError(f"{self.location}: cannot upsert into a table that does not exist")
-        if tag is None or not self.has_tag(tag):
-            self._commit(self._align(df), "upsert", tag)
+        if len(self.live_commits()) > 1:
+            self._commit(self._align(self.read() if rows is None else rows), "compact", None)
         return self.read()
 
-    def compact(self) -> DataFrame:
-        """Fold the commit history into one complete version and return the table."""
-        return self.replace(self.read())
-
     def write(self, df: DataFrame, mode: str, tag: str | None = None) -> DataFrame:
         """Replace or append; any other mode raises before anything is written."""
         if mode not in WRITE_MODES:

@@ -32,6 +32,8 @@ def stream_audit_append(
         raise ValueError(f"{changes.location}: change table has no committed rows")
     name = stream_id(checkpoint)
     rows = file_stream(spark, commits[0].location, schemas.PROFILE, max_files_per_trigger)
+    for commit in commits[1:]:
+        rows = rows.union(file_stream(spark, commit.location, schemas.PROFILE, max_files_per_trigger))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.append(audit_rows(batch, as_of), tag=f"stream-{name}-{batch_id}")

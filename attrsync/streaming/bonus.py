@@ -11,31 +11,35 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from attrsync.plans.profile import active_bonus_rows
 from attrsync.sources import schemas
 from attrsync.sources.store import Table
-from attrsync.streaming.state import append_updates, compact, current_state, file_stream, open_state, run_to_end
-
-MAX_UPDATE_COMMITS = 200
-"""Update-log commits kept before the state is folded back to one row per key."""
+from attrsync.streaming.state import append_updates, current_state, file_stream, open_state, run_to_end
 
 GRANT_KEYS = ("username", "tag_name", "insert_date")
+STATE_KEYS = (*GRANT_KEYS, "expiration_date")
 GRANTS = StructType(
-    [StructField(c, StringType(), True) for c in GRANT_KEYS]
+    [StructField(c, StringType(), True) for c in STATE_KEYS]
     + [StructField("claimed", IntegerType(), True)]
 )
 
 
-def grant_state(bonuses: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Streaming aggregation: one state row per active grant, 1 once an active claim was seen.
+def grant_state(bonuses: DataFrame) -> DataFrame:
+    """Streaming aggregation: one state row per grant and expiration text, 1 once a claim was seen.
+
+    No row depends on the time, so the same state answers for any instant.
 
     ``max`` is idempotent, so repeats and claims arriving long after their
     grant change nothing but the flag.
     """
     return (
-        active_bonus_rows(bonuses, as_of)
-        .groupBy(*GRANT_KEYS)
+        bonuses.groupBy(*STATE_KEYS)
         .agg(F.max(F.when(F.col("is_bonus_claimed") == 1, 1).otherwise(0)).alias("claimed"))
     )
 
 
+def active_grants(state: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Grants active at ``as_of``, claimed if any row active then is a claim."""
+    return active_bonus_rows(state, as_of).groupBy(*GRANT_KEYS).agg(F.max("claimed").alias("claimed"))
+
+
 def unclaimed_from_grants(grants: DataFrame) -> DataFrame:
     """Per username: its grants without a claim."""
     return grants.groupBy("username").agg(
@@ -51,17 +55,16 @@ def stream_grants(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume the ledger files under ``source`` into the per-grant state and return it.
+    """Consume the ledger files under ``source`` into the per-grant state and return the grants active at ``as_of``.
 
     ``grants`` is the update log of the per-grant state (see
     :mod:`attrsync.streaming.state`); its stored schema is set here.
     """
     log = open_state(spark, grants, GRANTS)
-    state = grant_state(file_stream(spark, source, schemas.BONUS_LEDGER, max_files_per_trigger), as_of)
-    writer = state.writeStream.outputMode("update").foreachBatch(append_updates(log, lambda batch: batch))
+    state = grant_state(file_stream(spark, source, schemas.BONUS_LEDGER, max_files_per_trigger))
+    writer = state.writeStream.outputMode("update").foreachBatch(append_updates(log, lambda batch: batch, checkpoint))
     run_to_end(writer, checkpoint)
-    compact(log, GRANT_KEYS, max_commits=MAX_UPDATE_COMMITS)
-    return current_state(log, GRANT_KEYS)
+    return active_grants(current_state(log, STATE_KEYS), as_of)
 
 
 def stream_unclaimed_bonus_counts(

@@ -9,10 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from attrsync.plans.profile import filter_brand
 from attrsync.sources import schemas
 from attrsync.sources.store import Table
-from attrsync.streaming.state import append_updates, compact, current_state, file_stream, open_state, run_to_end
-
-MAX_UPDATE_COMMITS = 200
-"""Update-log commits kept before the state is folded back to one row per key."""
+from attrsync.streaming.state import append_updates, current_state, file_stream, open_state, run_to_end
 
 LATEST_REVIEW = StructType(
     [StructField(c, StringType(), True) for c in ("username", "group_type", "email_type")]
@@ -62,7 +59,6 @@ def stream_latest_review(
     def project(batch: DataFrame) -> DataFrame:
         return batch.select("username", "best.group_type", "best.email_type")
 
-    writer = best.writeStream.outputMode("update").foreachBatch(append_updates(log, project))
+    writer = best.writeStream.outputMode("update").foreachBatch(append_updates(log, project, checkpoint))
     run_to_end(writer, checkpoint)
-    compact(log, ["username"], max_commits=MAX_UPDATE_COMMITS)
     return current_state(log, ["username"])

@@ -1,7 +1,7 @@
 """Keyed state kept by streams in folder tables, as an append-only update log.
 
-Each micro-batch appends the rows it updated, tagged with its batch id (a
-replayed batch is applied once).  The current state is the latest row per
+Each micro-batch appends the rows it updated, tagged with its stream and batch
+id (a replayed batch is applied once).  The current state is the latest row per
 key, one top-1 window over the log; :func:`compact` folds the log back to one
 row per key when it grows long.
 """
@@ -27,16 +27,23 @@ def state_schema(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), False)])
 
 
-def append_updates(table: Table, project: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function appending ``project(batch)`` to ``table`` once per batch id.
+def append_updates(table: Table, project: Callable[[DataFrame], DataFrame], checkpoint: str):
+    """A ``foreachBatch`` function appending ``project(batch)`` to ``table`` once per stream and batch id.
 
     Only the rows a micro-batch updated are written, so a batch costs its own
-    size, not the size of the whole state.
+    size, not the size of the whole state.  A batch that Spark replays because
+    it did not record its end is evaluated again, which commits the stream's
+    own state, but not appended again.
     """
+    name = stream_id(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = project(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        table.append(rows, tag=f"batch-{batch_id}")
+        tag = f"stream-{name}-{batch_id}"
+        if table.has_tag(tag):
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        order = F.lit(table.next_commit()).cast("bigint")
+        table.append(project(batch).withColumn(BATCH_COLUMN, order), tag=tag)
 
     return apply
 
@@ -47,15 +54,10 @@ def current_state(table: Table, keys: Sequence[str]) -> DataFrame:
     return latest.drop(BATCH_COLUMN)
 
 
-def compact(table: Table, keys: Sequence[str], max_commits: int = 0) -> DataFrame:
-    """Replace the update history by the current state (one row per key).
-
-    With ``max_commits`` the log is compacted only once it holds more commits.
-    """
-    if max_commits and len(table.live_commits()) <= max_commits:
-        return table.read()
+def compact(table: Table, keys: Sequence[str]) -> DataFrame:
+    """Replace the update history by the current state (one row per key); batches appended before stay known."""
     latest = latest_per_key(table.read(), list(keys), [F.col(BATCH_COLUMN).desc()])
-    return table.replace(latest)
+    return table.compact(latest)
 
 
 def open_state(spark: SparkSession, table: Table, schema: StructType) -> Table:

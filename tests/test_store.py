@@ -54,18 +54,18 @@ def test_columns_are_matched_by_name(spark, scratch_dir):
         table.append(spark.createDataFrame([("y", 2, 3)], "a string, b long, c long"))
 
 
-def test_upserts_replace_keys_and_compact(spark, scratch_dir):
+def test_compaction_keeps_rows_and_applied_appends(spark, scratch_dir):
     schema = spark.createDataFrame([], "k string, v long").schema
-    table = Table(spark, scratch_dir, schema, key="k")
-    table.replace(spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 7)], schema))
-    table.upsert(spark.createDataFrame([("a", 10), ("c", 1), (None, 8)], schema))
-    table.upsert(spark.createDataFrame([("c", 2), ("c", 3)], schema))
-    want = [(None, 7), (None, 8), ("a", 10), ("b", 1), ("c", 2), ("c", 3)]
-    assert sorted(table.read().collect(), key=repr) == sorted(want, key=repr)
-    table.append(spark.createDataFrame([("b", 5)], schema))
-    table.upsert(spark.createDataFrame([("b", 6)], schema))
-    want = [(None, 7), (None, 8), ("a", 10), ("b", 6), ("c", 2), ("c", 3)]
-    assert sorted(table.read().collect(), key=repr) == sorted(want, key=repr)
-    table.compact()
-    assert len(table.live_commits()) == 1
-    assert sorted(table.read().collect(), key=repr) == sorted(want, key=repr)
+    table = Table(spark, scratch_dir, schema)
+    table.replace(spark.createDataFrame([("a", 1), ("a", 1), (None, 7)], schema))
+    more = spark.createDataFrame([("b", 2)], schema)
+    table.append(more, tag="run-1")
+    want = sorted(table.read().collect(), key=repr)
+    for _ in range(2):
+        table.compact()
+        assert len(table.live_commits()) == 1
+        table.append(more, tag="run-1")
+        assert sorted(table.read().collect(), key=repr) == want
+    table.replace(more)
+    table.append(more, tag="run-1")
+    assert table.read().count() == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import random
 
 from attrsync.plans.changes import detect_changes
@@ -10,9 +11,9 @@ from attrsync.plans.profile import ProfileRules, build_profile, latest_review, u
 from attrsync.sources import schemas
 from attrsync.sources.store import Table, work_dir
 from attrsync.streaming.audit import stream_audit_append
-from attrsync.streaming.bonus import stream_unclaimed_bonus_counts
+from attrsync.streaming.bonus import GRANTS, stream_unclaimed_bonus_counts
 from attrsync.streaming.profile import StreamState, stream_profile_changes
-from attrsync.streaming.review import stream_latest_review
+from attrsync.streaming.review import LATEST_REVIEW, stream_latest_review
 from tests import scenario as sc
 
 
@@ -45,8 +46,6 @@ def test_latest_review_stream_with_restart(spark):
     halves = reviews.randomSplit([1.0, 1.0], seed=5)
     source = work_dir(spark, "reviews")
     state = Table(spark, work_dir(spark, "review-state"), schemas.StructType([]))
-    from attrsync.streaming.review import LATEST_REVIEW
-
     state = state.with_schema(LATEST_REVIEW)
     checkpoint = work_dir(spark, "review-checkpoint")
     _write_parts(halves[0], source, 3)
@@ -60,8 +59,6 @@ def test_bonus_stream_with_late_claims(spark):
     bonuses = sc.sources(spark).bonuses
     source = work_dir(spark, "bonuses")
     grants = Table(spark, work_dir(spark, "grants"), schemas.StructType([]))
-    from attrsync.streaming.bonus import GRANTS
-
     grants = grants.with_schema(GRANTS)
     checkpoint = work_dir(spark, "bonus-checkpoint")
     claims = bonuses.where("is_bonus_claimed = 1")
@@ -96,3 +93,41 @@ def test_audit_stream_appends_once(spark):
     result = stream_audit_append(spark, changes, log, sc.AS_OF, checkpoint)
     assert result.count() == 3
     assert {r.update_time for r in result.collect()} == {sc.AS_OF.replace(tzinfo=None)}
+
+
+def _forget_last_batch(checkpoint: str) -> None:
+    """Leave a checkpoint as it is when a stream stops between its append and Spark's record of the batch."""
+    commits = pathlib.Path(checkpoint.removeprefix("file:")) / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def test_streams_restart_after_a_stop_behind_the_append(spark):
+    reviews, bonuses = _reviews(spark), sc.sources(spark).bonuses
+    sources = {"reviews": reviews, "bonuses": bonuses}
+    folders = {name: work_dir(spark, name) for name in sources}
+    for name, rows in sources.items():
+        _write_parts(rows, folders[name], 2)
+    state, grants = Table(spark, work_dir(spark, "state"), LATEST_REVIEW), Table(spark, work_dir(spark, "grants"), GRANTS)
+    checkpoints = {name: work_dir(spark, f"{name}-checkpoint") for name in sources}
+
+    def run():
+        latest = stream_latest_review(spark, folders["reviews"], "ACME", state, checkpoints["reviews"])
+        counts = stream_unclaimed_bonus_counts(spark, folders["bonuses"], sc.AS_OF, grants, checkpoints["bonuses"])
+        return _sorted(latest), _sorted(counts)
+
+    want = _sorted(latest_review(reviews, "ACME")), _sorted(unclaimed_bonus_counts(bonuses, sc.AS_OF))
+    assert run() == want
+    for checkpoint in checkpoints.values():
+        _forget_last_batch(checkpoint)
+    assert run() == want
+
+
+def test_one_bonus_state_answers_for_two_instants(spark):
+    bonuses, source = sc.sources(spark).bonuses, work_dir(spark, "bonuses")
+    _write_parts(bonuses, source, 2)
+    grants, checkpoint = Table(spark, work_dir(spark, "grants"), GRANTS), work_dir(spark, "bonus-checkpoint")
+    for as_of in (sc.AS_OF, sc.AS_OF + dt.timedelta(days=400), sc.AS_OF - dt.timedelta(days=30)):
+        result = stream_unclaimed_bonus_counts(spark, source, as_of, grants, checkpoint)
+        assert _sorted(result) == _sorted(unclaimed_bonus_counts(bonuses, as_of))

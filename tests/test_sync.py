@@ -114,7 +114,7 @@ def test_restart_after_stop_ends_like_one_run(spark):
     report = sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(200), sc.AS_OF, max_keys=1, **OPTIONS)
     assert sc.rows(report.snapshot) == sorted(sc.EXPECTED_PROFILE + [("W4", "FALSE", False, 0, "-")], key=repr)
     assert store.audit_log.read().count() == 2
-    assert store.snapshot.live_commits()[-1].seq == 78 and store.snapshot.live_commits()[-1].kind == "upsert"
+    assert store.snapshot.live_commits()[-1].seq == 78 and store.snapshot.live_commits()[-1].kind == "replace"
 
 
 def test_replay_records_refused_runs_and_goes_on(spark):
@@ -137,6 +137,32 @@ def test_store_compaction_keeps_every_row(spark):
     before_snapshot, before_audit = sc.rows(store.snapshot.read()), sc.rows(store.audit_log.read())
     store.compact()
     assert [c.kind for c in store.snapshot.live_commits()] == ["replace"]
-    assert [c.kind for c in store.audit_log.live_commits()] == ["replace"]
+    assert [c.kind for c in store.audit_log.live_commits()] == ["compact"]
     assert sc.rows(store.snapshot.read()) == before_snapshot
     assert sc.rows(store.audit_log.read()) == before_audit
+
+
+def test_second_run_at_the_same_instant_finds_no_changes(spark):
+    store = _store(spark)
+    first = sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(200), sc.AS_OF, **OPTIONS)
+    assert first.figures["change_rows"] > 0
+    assert len(store.snapshot.live_commits()) == 1
+    second = sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(200), sc.AS_OF, **OPTIONS)
+    assert second.figures["change_rows"] == 0
+
+
+def test_a_batch_sent_again_has_one_receipt(spark):
+    store = _store(spark)
+    for status in (500, 200):
+        report = sync.hourly_sync_run(store, sc.sources(spark), DryRunTransport(status), sc.AS_OF, **OPTIONS)
+    assert [r.outcome for r in report.receipts.collect()] == ["ok"]
+
+
+def test_reconcile_then_sync_starts_from_the_reconciled_snapshot(spark):
+    daily = spark.createDataFrame([], "wallet_username string, group_type string, bonuses_not_allowed string, "
+                                  "number_of_unclaimed_active_bonuses long, has_reached_any_limit boolean")
+    plain, both = _store(spark), _store(spark)
+    want = sync.hourly_sync_run(plain, sc.sources(spark), DryRunTransport(200), sc.AS_OF, **OPTIONS).snapshot
+    got = sync.reconcile_then_sync_run(both, daily, sc.sources(spark), DryRunTransport(200), sc.AS_OF, **OPTIONS)
+    assert sc.rows(got.snapshot) == sc.rows(want)
+    assert "daily_conflict_keys" in got.figures
