@@ -25,7 +25,7 @@ from attrsync.llm.text import binary_texts, flat_words, slice_hashes, slices_by_
 
 MINIMISER_WORDS = 3
 
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 """Text whose windows share a bucket, on average; buckets grow in number, not in size."""
 
 CHUNK_BYTES = 8 << 20
