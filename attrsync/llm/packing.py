@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,9 @@ from attrsync.llm.text import binary_texts, small_batches, word_chunks
 CACHED_WORDS = 500_000
 """Words whose token ids a task remembers at once; it starts over beyond that."""
 
+ENCODED_AT_ONCE = 2_000
+"""Words given to the tokenizer in one call; it returns far more than their ids."""
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -156,20 +160,27 @@ class WordTokens(dict):
                 self[word] = ids + self._piece(tail.translate(self.as_split)) if tail else ids
             else:
                 other.append(word)
-        texts = [w.decode("utf-8", "replace") for w in other]
-        for word, encoded in zip(other, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            self[word] = np.array(encoded.ids, "<u4").tobytes()
+        for first in range(0, len(other), ENCODED_AT_ONCE):
+            words = other[first : first + ENCODED_AT_ONCE]
+            texts = [w.decode("utf-8", "replace") for w in words]
+            for word, encoded in zip(words, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+                self[word] = np.array(encoded.ids, "<u4").tobytes()
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's token ids plus ``end_id``, cut every ``capacity`` tokens.
 
-    One row per piece: doc_id, piece, start, length and the CRC-32 of its ids.
-    ``tokenizer_file`` must be a tokenizer that drops white space.
+    One row per piece: doc_id, piece, start, length and the CRC-32 of its ids,
+    then its partition ``part`` and ``local_rank``, its number from 0 among the
+    partition's pieces of one length.  ``tokenizer_file`` must be a tokenizer
+    that drops white space.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         tokens, end = WordTokens(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        part, seen = TaskContext.get().partitionId(), Counter()
         for batch in small_batches(batches):
             keys, rows = batch.column(0).to_pylist(), []
             for first, last, words, bounds in word_chunks(binary_texts(batch.column(1))):
@@ -178,36 +189,19 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
                 for i in range(first, last):
                     data = b"".join(ids[bounds[i - first] : bounds[i - first + 1]]) + end
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):
-                        part = data[at : at + 4 * capacity]
-                        rows.append((keys[i], piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                        ids_here = data[at : at + 4 * capacity]
+                        length = len(ids_here) // 4
+                        rows.append((keys[i], piece, at // 4, length, zlib.crc32(ids_here), part, seen[length]))
+                        seen[length] += 1
+            columns = list(zip(*rows)) or [()] * 7
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
-
-
-def _with_local_rank(pieces: DataFrame) -> DataFrame:
-    """Number each partition's pieces of one length from 0, in stored order."""
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            ranks = []
-            for length in batch.column("length").to_pylist():
-                ranks.append(seen.get(length, 0))
-                seen[length] = ranks[-1] + 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([part] * len(ranks), pa.int32()), pa.array(ranks, pa.int64())],
-                [*batch.schema.names, "part", "local_rank"],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "part", "local_rank"],
             )
 
-    return pieces.mapInArrow(rank, f"{PIECES}, part int, local_rank long")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(pieces, f"{PIECES}, part int, local_rank long")
 
 
 def pack_documents(
@@ -215,12 +209,12 @@ def pack_documents(
 ) -> DataFrame:
     """Put every document's tokens into sequences of at most ``capacity`` tokens.
 
-    Returns the pieces of ``tokenize_pieces`` with ``sequence_id`` and
-    ``offset``; the pieces of a sequence lie side by side from offset 0.  A
+    Returns doc_id, piece, start, length and ids_crc32 of every piece with its
+    ``sequence_id`` and ``offset``; the pieces of a sequence lie side by side from offset 0.  A
     NULL or empty text is its end token alone, repeated rows are packed once
     each, and an empty table gives an empty result.
     """
-    pieces = _with_local_rank(tokenize_pieces(documents, tokenizer_file, capacity, end_id)).checkpoint()
+    pieces = tokenize_pieces(documents, tokenizer_file, capacity, end_id).checkpoint()
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     lengths = {r.length: r.n for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = W.partitionBy("length").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
