@@ -28,7 +28,7 @@ MINIMISER_WORDS = 3
 BUCKET_BYTES = 1 << 20
 """Text whose windows share a bucket, on average; buckets grow in number, not in size."""
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 """Text that a task packs at a time; a passage repeated within it is sent once."""
 
 PART_BYTES = 1 << 20
