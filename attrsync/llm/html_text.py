@@ -4,6 +4,7 @@ A node's density is its characters per tag, lowered by the share of them that
 lies in links.  The subtree whose children have the largest density in total
 is taken for the heart of the article; everything beside the path from the
 page's body to it stays if it is at least as dense as the sparsest node on that path.
+Blocks that are mostly links are left out only outside the article.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ NOT_ARTICLE_NAMES = re.compile(
 """Classes, ids and roles of parts that do not belong to an article."""
 
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+
+
 class Node:
     """An element with the counts that its density needs."""
 
@@ -145,6 +149,30 @@ def _count(root: Node, pieces: list[tuple[Node, int, str]]) -> list[Node]:
     return nodes
 
 
+def _kept_whole(nodes: list[Node], heart: Node) -> set[int]:
+    """Ids of the nodes that are never left out for their links: all inside ``heart`` and inside elements marked as articles.
+
+    A short article can make the whole body the heart; then what the page
+    marks as its article counts instead, if anything, with the elements around it.
+    """
+    with_text = {node.tag for node in nodes if node.chars}
+    wide = heart.tag in ("body", "html", "")
+    top = "main" if wide and "article" not in with_text else "article"
+    from_heart = not wide or top not in with_text
+    inside: set[int] = set()
+    for node in nodes[1:]:
+        above = node.parent
+        if id(above) in inside or above.tag == top or from_heart and above is heart:
+            inside.add(id(node))
+    around: set[int] = set()
+    for node in nodes if wide else ():
+        if node.tag == top:
+            while node is not None and id(node) not in around:
+                around.add(id(node))
+                node = node.parent
+    return inside | around
+
+
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty when there is none."""
     root, pieces = parse(page)
@@ -160,8 +188,10 @@ def main_text(page: str) -> str:
         node = node.parent
     threshold = min((density[id(node)] for node in path), default=0.0)
     on_path = {id(node) for node in path}
+    whole = _kept_whole(nodes, heart)
     for node in nodes[1:]:
-        links_rule = node.tag not in INLINE and node.link_chars * 2 > node.chars
+        headline = node.tag in HEADINGS and id(node.parent) in on_path
+        links_rule = node.tag not in INLINE and node.link_chars * 2 > node.chars and id(node) not in whole and not headline
         sparse = path and node.parent.tag in ("body", "html", "") and node.tag not in ("html", "body") and density[id(node)] < threshold
         node.kept = node.parent.kept and (id(node) in on_path or not (links_rule or sparse and node.tags > 1))
     blocks: dict[int, list[str]] = {}

@@ -100,6 +100,20 @@ def test_main_text_of_a_page():
     assert main_text("") == "" and main_text("<nav>x</nav>") == ""
 
 
+def test_blocks_of_links_inside_the_article_stay():
+    """A made-up page: its headline, a paragraph and its references are links, and so is a list beside the article."""
+    prose = "".join(f"<p>Paragraph {i} tells a good deal about mills and the rivers that drive them.</p>" for i in range(4))
+    linked = '<p>See <a href="/m">the long list of all mills</a></p><ol><li><a href="/1">First source</a><li><a href="/2">Second source</a></ol>'
+    beside = '<div><ul><li><a href="/x">Elsewhere</a><li><a href="/y">Somewhere</a></ul></div>'
+    tail = ["See the long list of all mills", "First source", "Second source"]
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>"), ("<main><div>", "</div></main>")):
+        text = main_text(f'<body>{beside}{start}<h1><a href="/">Mills</a></h1>{prose}{linked}{end}</body>').split("\n")
+        assert text[0] == "Mills" and text[-3:] == tail and len(text) == 8
+    one = "A single paragraph about mills and the rivers that drive them."
+    assert main_text(f'<body>{beside}<article><h1><a href="/">Mills</a></h1><p>{one}</p></article></body>') == f"Mills\n{one}"
+    assert main_text(f'<body><div><h1><a href="/">Mills</a></h1><div>{prose}</div></div></body>').startswith("Mills\n")
+
+
 def test_segments_join_only_across_short_gaps():
     assert np.allclose(maximal_segments([0, 2, 500], [3.0, 3.0, 3.0], gap_cost=0.1), [5.9, 3.0])
     assert maximal_segments([], []) == []
