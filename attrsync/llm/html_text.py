@@ -23,7 +23,7 @@ from attrsync.llm.text import small_batches
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 RAW_TEXT = frozenset("script style textarea title xmp iframe noframes noscript".split())
 """Elements whose content is not markup."""
@@ -39,13 +39,18 @@ NOT_ARTICLE = frozenset(
     "aside audio button canvas dialog footer form head iframe input menu nav noscript object script select style svg template textarea video".split()
 )
 
-NOT_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+ASIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs footer header menu nav navbar navigation"
+    " notice promo promos promoted share sharing sidebar social sponsor sponsored sponsors subscribe widget main-menu main-nav nav-links"
+    " nav-menu post-navigation share-buttons site-footer site-header site-navigation social-links social-share widget-area".split()
 )
-"""Classes, ids and roles of parts that do not belong to an article."""
+"""Classes, ids and roles of parts that do not belong to an article, unless they hold it."""
 
+APART_NAMES = frozenset(
+    "comment comments consent cookie cookies disqus modal newsletter popup related replies respond comment-list comments-area"
+    " cookie-banner cookie-consent cookie-notice disqus_thread newsletter-signup related-articles related-posts".split()
+)
+"""Names of parts that can be longer than the article, or hold small articles, and still are not the page's own."""
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 
@@ -53,13 +58,13 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 class Node:
     """An element with the counts that its density needs."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "kept")
+    __slots__ = ("tag", "parent", "children", "skipped", "named", "chars", "tags", "link_chars", "link_tags")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.named = frozenset()
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.kept = True
         if parent is not None:
             parent.children.append(self)
 
@@ -72,17 +77,23 @@ class Node:
         return self.chars / tags * math.log(self.chars / links * tags / max(self.link_tags, 1) + 1) / base
 
 
-def _is_furniture(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in NOT_ARTICLE:
-        return True
-    if tag in ("html", "body", "main", "article"):
-        return False
-    if tag == "header":
-        node = parent
-        while node is not None and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is None
-    return any(NOT_ARTICLE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(attributes)) if attributes else False
+def _in_article(node: Node | None) -> bool:
+    while node is not None and node.tag not in ("article", "main"):
+        node = node.parent
+    return node is not None
+
+
+def _is_furniture(tag: str, parent: Node) -> bool:
+    return tag in NOT_ARTICLE or tag == "header" and not _in_article(parent)
+
+
+def _names(tag: str, attributes: str, parent: Node) -> frozenset[str]:
+    """The classes, ids and roles of an element that tell it from the article; headings and the page's frame have none."""
+    if not attributes or tag in HEADINGS or tag in ("html", "body", "main", "article", "header"):
+        return frozenset()
+    found = {name for values in NAMES.findall(attributes) for name in "".join(values).lower().split()}
+    found &= ASIDE_NAMES | APART_NAMES
+    return frozenset(found - {"header"} if "header" in found and _in_article(parent) else found)
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, int, str]]]:
@@ -121,7 +132,8 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, int, str]]]:
                 if open_node.tag in ends:
                     node = open_node.parent
                 open_node = open_node.parent
-        new = Node(tag, node, node.skipped or _is_furniture(tag, attributes, node))
+        new = Node(tag, node, node.skipped or _is_furniture(tag, node))
+        new.named = _names(tag, attributes, node)
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -130,14 +142,16 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, int, str]]]:
     return root, pieces
 
 
-def _count(root: Node, pieces: list[tuple[Node, int, str]]) -> list[Node]:
-    """Fill in every node's counts; returns the nodes, parents first."""
-    for node, _, text in pieces:
-        size = len("".join(text.split()))
-        node.chars += size
+def _count(root: Node, pieces: list[tuple[Node, int, str]], left_out: frozenset[str]) -> list[Node]:
+    """Fill in every node's counts; returns the nodes, parents first, without elements that have a name in ``left_out``."""
     nodes = [root]
     for node in nodes:
-        nodes += [child for child in node.children if not child.skipped]
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        nodes += [child for child in node.children if not child.skipped and left_out.isdisjoint(child.named)]
+    counted = {id(node) for node in nodes}
+    for node, _, text in pieces:
+        if id(node) in counted:
+            node.chars += len("".join(text.split()))
     for node in reversed(nodes):
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, 1
@@ -149,6 +163,35 @@ def _count(root: Node, pieces: list[tuple[Node, int, str]]) -> list[Node]:
     return nodes
 
 
+def _heart(nodes: list[Node]) -> tuple[Node, dict[int, float]]:
+    """The node whose children have the largest density in total, and every node's density."""
+    page_links = nodes[0].link_chars / max(nodes[0].chars, 1)
+    density = {id(node): node.density(page_links) for node in nodes}
+    return max(nodes, key=lambda node: sum(density.get(id(child), 0.0) for child in node.children)), density
+
+
+def _marked(nodes: list[Node]) -> Node | None:
+    """The outermost element with text that the page marks as its article."""
+    return next((node for node in nodes if node.tag in ("article", "main") and node.chars), None)
+
+
+def _article_nodes(root: Node, pieces: list[tuple[Node, int, str]]) -> list[Node]:
+    """The counted nodes without the parts whose names tell them from the article; what holds the article stays."""
+    names = ASIDE_NAMES | APART_NAMES
+    nodes = _count(root, pieces, names)
+    if _marked(nodes):
+        return nodes
+    for left_out in (APART_NAMES, frozenset()):
+        nodes = _count(root, pieces, left_out)
+        if root.chars:
+            node = _marked(nodes) or _heart(nodes)[0]
+            while node is not None:
+                node.named = frozenset()
+                node = node.parent
+            break
+    return _count(root, pieces, names)
+
+
 def _kept_whole(nodes: list[Node], heart: Node) -> set[int]:
     """Ids of the nodes that are never left out for their links: all inside ``heart`` and inside elements marked as articles.
 
@@ -176,12 +219,10 @@ def _kept_whole(nodes: list[Node], heart: Node) -> set[int]:
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty when there is none."""
     root, pieces = parse(page)
-    nodes = _count(root, pieces)
+    nodes = _article_nodes(root, pieces)
     if not root.chars:
         return ""
-    page_links = root.link_chars / root.chars
-    density = {id(node): node.density(page_links) for node in nodes}
-    heart = max(nodes, key=lambda node: sum(density[id(child)] for child in node.children if not child.skipped))
+    heart, density = _heart(nodes)
     path, node = [], heart
     while node is not None and node.tag not in ("body", "html", ""):
         path.append(node)
@@ -189,14 +230,16 @@ def main_text(page: str) -> str:
     threshold = min((density[id(node)] for node in path), default=0.0)
     on_path = {id(node) for node in path}
     whole = _kept_whole(nodes, heart)
+    kept = {id(nodes[0])}
     for node in nodes[1:]:
         headline = node.tag in HEADINGS and id(node.parent) in on_path
         links_rule = node.tag not in INLINE and node.link_chars * 2 > node.chars and id(node) not in whole and not headline
         sparse = path and node.parent.tag in ("body", "html", "") and node.tag not in ("html", "body") and density[id(node)] < threshold
-        node.kept = node.parent.kept and (id(node) in on_path or not (links_rule or sparse and node.tags > 1))
+        if id(node.parent) in kept and (id(node) in on_path or not (links_rule or sparse and node.tags > 1)):
+            kept.add(id(node))
     blocks: dict[int, list[str]] = {}
     for node, block, text in pieces:
-        if node.kept:
+        if id(node) in kept:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

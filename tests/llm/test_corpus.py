@@ -114,6 +114,18 @@ def test_blocks_of_links_inside_the_article_stay():
     assert main_text(f'<body><div><h1><a href="/">Mills</a></h1><div>{prose}</div></div></body>').startswith("Mills\n")
 
 
+def test_names_drop_whole_parts_and_never_the_article():
+    """Made-up pages whose wrappers and headings have names that merely contain, or wrongly are, those of other parts."""
+    prose = "".join(f"<p>Paragraph {i} tells a good deal about mills and the rivers that drive them.</p>" for i in range(4))
+    heads = '<h2 id="related-work">Related work</h2><h2 id="comments">Comments</h2><div class="notice-of-method"><p>A note on the method.</p></div>'
+    remarks = '<div id="comments"><article class="comment"><p>' + "I liked this page about mills a lot. " * 40 + "</p></article></div>"
+    for name in ("has-sidebar", "sidebar", "page widget"):
+        for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>")):
+            page = f'<body><div class="{name}">{start}{heads}{prose}{end}<div class="ad">Buy mills!</div></div>{remarks}</body>'
+            text = main_text(page).split("\n")
+            assert text[:3] == ["Related work", "Comments", "A note on the method."] and len(text) == 7, (name, start, text)
+
+
 def test_segments_join_only_across_short_gaps():
     assert np.allclose(maximal_segments([0, 2, 500], [3.0, 3.0, 3.0], gap_cost=0.1), [5.9, 3.0])
     assert maximal_segments([], []) == []
