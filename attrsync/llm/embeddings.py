@@ -2,7 +2,8 @@
 
 Every normalised vector is projected on a few random directions, and the
 quantised projections name its bucket; this is repeated in ``TABLES`` independent
-tables.  Vectors that share a bucket in any table are compared exactly.  Two
+tables.  Vectors that share a bucket in any table are compared exactly; a crowded
+bucket is compared in pairs of blocks, which different tasks can take.  Two
 vectors of cosine 0.9 share one with a probability of about 0.95, and closer
 ones almost surely.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.llm.components import component_roots, spanning_links
-from attrsync.llm.groups import pairs_in_groups, whole_groups
+from attrsync.llm.groups import block_pairs, pairs_in_groups, whole_groups
 
 TABLES = 24
 PROJECTIONS = 6
@@ -26,6 +27,11 @@ WIDTH = 1.2
 
 PAIRS_AT_ONCE = 200_000
 
+BLOCK_ROWS = 4096
+"""Vectors of a bucket, on average, that are compared with as many others in one group."""
+
+COPIES_AT_ONCE = 10_000
+
 
 def bucket_codes(unit_vectors: np.ndarray) -> np.ndarray:
     """A 32-bit bucket code per vector and table; vectors of other lengths use other directions."""
@@ -38,29 +44,56 @@ def bucket_codes(unit_vectors: np.ndarray) -> np.ndarray:
     return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
 
 
-def _in_buckets(distinct: DataFrame) -> DataFrame:
-    """A row per vector and table: its bucket, its codes in all tables, and the vector."""
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of one vector length at a time: their other columns, vectors, codes, and bucket in each table."""
+    for batch in batches:
+        vectors = batch.column("embedding").to_pylist()
+        lengths = np.array([len(v) for v in vectors])
+        for width in np.unique(lengths):
+            rows = np.flatnonzero(lengths == width)
+            values = np.array([vectors[i] for i in rows], np.float64)
+            codes = bucket_codes(values / np.linalg.norm(values, axis=1, keepdims=True))
+            buckets = (codes.astype(np.int64) * TABLES + np.arange(TABLES)) * 65_536 + width % 65_536
+            yield batch.select(["rep", "size"]).take(pa.array(rows)), values, codes, buckets
+
+
+def _crowded_buckets(distinct: DataFrame, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of more than ``block_rows`` vectors, ascending, and their number of blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, buckets in _coded(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(buckets, return_counts=True))], ["bucket", "n"])
+
+    sizes = distinct.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = sizes.where(F.col("n") > block_rows).toArrow().sort_by("bucket")
+    return found.column("bucket").to_numpy(), -(-found.column("n").to_numpy() // block_rows)
+
+
+def _in_buckets(distinct: DataFrame, block_rows: int) -> DataFrame:
+    """A row per vector, table and block that it meets there: bucket, ``part`` and ``side``, codes in all tables, and the vector."""
+    crowded, blocks = _crowded_buckets(distinct, block_rows)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch.column("embedding").to_pylist()
-            lengths = np.array([len(v) for v in vectors])
-            for width in np.unique(lengths):
-                rows = np.flatnonzero(lengths == width)
-                values = np.array([vectors[i] for i in rows], np.float64)
-                codes = bucket_codes(values / np.linalg.norm(values, axis=1, keepdims=True))
-                fixed = batch.select(["rep", "size"]).take(pa.array(rows))
-                packed = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (codes, values)]
-                for table in range(TABLES):
-                    bucket = (codes[:, table].astype(np.int64) * TABLES + table) * 65_536 + width % 65_536
+        for fixed, values, codes, buckets in _coded(batches):
+            packed = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (codes, values)]
+            whole = pa.RecordBatch.from_arrays([*fixed.columns, *packed], ["rep", "size", "codes", "vector"])
+            for bucket in np.ascontiguousarray(buckets.T):
+                n = np.ones(len(bucket), np.int64)
+                if len(crowded):
+                    at = np.minimum(np.searchsorted(crowded, bucket), len(crowded) - 1)
+                    n = np.where(crowded[at] == bucket, blocks[at], 1)
+                for row, part, side in block_pairs(bucket, fixed.column("rep").to_numpy(), n, COPIES_AT_ONCE):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(bucket), *fixed.columns, *packed], ["bucket", "rep", "size", "codes", "vector"]
+                        [pa.array(part), pa.array(side.astype(np.int8)), pa.array(bucket[row]), *whole.take(pa.array(row)).columns],
+                        ["part", "side", "bucket", *whole.schema.names],
                     )
 
-    return distinct.mapInArrow(spread, "bucket long, rep long, size long, codes binary, vector binary")
+    return distinct.mapInArrow(
+        spread, "part long, side byte, bucket long, rep long, size long, codes binary, vector binary"
+    )
 
 
-def close_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
+def close_vectors(distinct: DataFrame, cosine: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per compared group: ``links`` that each ``rep`` gains, and a smaller one (``root``) it is linked with.
 
     A pair counts in the first table where it meets and nowhere else, so the
@@ -68,13 +101,13 @@ def close_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "bucket"):
-            bucket, rep, size = (group.column(c).to_numpy() for c in ("bucket", "rep", "size"))
-            alone = np.concatenate([[True], bucket[1:] != bucket[:-1]]) & np.concatenate([bucket[1:] != bucket[:-1], [True]])
+        for group in whole_groups(batches, "part"):
+            part, side, bucket, rep, size = (group.column(c).to_numpy() for c in ("part", "side", "bucket", "rep", "size"))
+            alone = np.concatenate([[True], part[1:] != part[:-1]]) & np.concatenate([part[1:] != part[:-1], [True]])
             if alone.all():
                 continue
             group = group.filter(pa.array(~alone))
-            bucket, rep, size = bucket[~alone], rep[~alone], size[~alone]
+            part, side, bucket, rep, size = (c[~alone] for c in (part, side, bucket, rep, size))
             codes = np.frombuffer(b"".join(group.column("codes").to_pylist()), np.uint32).reshape(-1, TABLES)
             table = bucket // 65_536 % TABLES
             raw = group.column("vector").to_pylist()
@@ -83,8 +116,8 @@ def close_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
             for i, value in enumerate(raw):
                 vectors[i, : lengths[i] // 8] = np.frombuffer(value)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            for i, j in pairs_in_groups(bucket, np.ones(len(bucket), bool), PAIRS_AT_ONCE):
-                other = (i != j) & (lengths[i] == lengths[j])
+            for i, j in pairs_in_groups(part, np.ones(len(part), bool), PAIRS_AT_ONCE):
+                other = (i != j) & (lengths[i] == lengths[j]) & (bucket[i] == bucket[j]) & ((side[i] == 0) | (side[i] != side[j]))
                 i, j = i[other], j[other]
                 close = np.einsum("ij,ij->i", vectors[i], vectors[j]) >= cosine
                 i, j = i[close], j[close]
@@ -100,9 +133,9 @@ def close_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, (node, links, root))], ["rep", "links", "root"])
 
     return (
-        _in_buckets(distinct)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
+        _in_buckets(distinct, block_rows)
+        .repartition("part")
+        .sortWithinPartitions("part")
         .mapInArrow(compare, "rep long, links long, root long")
     )
 

@@ -41,3 +41,29 @@ def pairs_in_groups(keys: np.ndarray, left: np.ndarray, limit: int) -> Iterator[
         start = np.repeat(first[at:to] - (np.cumsum(n) - n), n)
         yield np.repeat(rows[at:to], n), start + np.arange(n.sum())
         at = to
+
+
+def block_pairs(keys: np.ndarray, ids: np.ndarray, blocks: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Spread the rows of each key over groups of two blocks, about ``limit`` copies at once: (row, part, side).
+
+    A key has ``blocks`` blocks, and ``ids`` decide on a row's own.  Each row is
+    copied once per block of its key, to the ``part`` in which the two blocks meet;
+    ``side`` is 0 where a block meets itself, else 1 or 2.  Two rows of one key meet with
+    ``side`` 0 or with different sides exactly once.  Parts of different keys
+    can have one number, those of one key cannot.
+    """
+    mixed = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    own = ((mixed ^ mixed >> np.uint64(32)) % blocks.astype(np.uint64)).astype(np.int64)
+    start = keys.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    total = np.cumsum(blocks)
+    at = 0
+    while at < len(keys):
+        done = total[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(total, done + limit, side="right")))
+        n = blocks[at:to]
+        row = np.repeat(np.arange(at, to), n)
+        other = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        low, high = np.minimum(own[row], other), np.maximum(own[row], other)
+        part = start[row] + (low * blocks[row] + high).astype(np.uint64)
+        yield row, part.view(np.int64), np.sign(own[row] - other) % 3
+        at = to

@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from attrsync.llm.components import component_roots
-from attrsync.llm.embeddings import near_duplicate_vectors
+from attrsync.llm.embeddings import _in_buckets, close_vectors, near_duplicate_vectors
 from attrsync.llm.repeats import without_repeats
 from attrsync.llm.simhash import near_duplicate_groups
 
@@ -91,6 +92,18 @@ def test_vectors_are_linked_from_a_cosine_of_nine_tenths(spark):
     assert [got[i].component_id for i in range(len(vectors))] == roots
 
 
+def test_a_crowded_bucket_is_compared_in_blocks_without_losing_links(spark):
+    random_ = np.random.default_rng(5)
+    vectors = random_.standard_normal(16) + 0.25 * random_.standard_normal((300, 16))
+    rows = spark.createDataFrame([(i, 1 + i % 3, v) for i, v in enumerate(vectors.tolist())], "rep long, size long, embedding array<double>")
+    assert _in_buckets(rows, 20).groupBy("part").count().agg(F.max("count")).first()[0] <= 80
+    links = [
+        {r.rep: r.links for r in close_vectors(rows, 0.9, n).groupBy("rep").agg(F.sum("links").alias("links")).collect()}
+        for n in (20, 1000)
+    ]
+    assert len(links[0]) > 200 and links[0] == links[1]
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, without_repeats])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
