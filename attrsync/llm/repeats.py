@@ -5,14 +5,18 @@ other and share their smallest word triple (the minimiser) travel as one packed
 run of words to that minimiser's bucket, so equal windows always meet while
 each word is sent about three times instead of once per window.  In its bucket
 a window is compared exactly with its equals, and the words under every window
-that also starts in a document with a smaller id are marked.
+that also starts in a document with a smaller id are marked.  Windows of a
+crowded bucket, such as those around a passage that very many documents share,
+travel one by one as 128-bit hashes instead, and Spark finds the smallest
+document of each.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,9 @@ MINIMISER_WORDS = 3
 BUCKET_BYTES = 1 << 20
 """Text whose windows share a bucket, on average; buckets grow in number, not in size."""
 
+CROWDED_BYTES = 8 << 20
+"""Text from which on the windows of a bucket are sent one by one."""
+
 CHUNK_BYTES = 4 << 20
 """Text that a task packs at a time; a passage repeated within it is sent once."""
 
@@ -67,40 +74,98 @@ def _unpack(data: bytes, columns: int) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), "<i8").reshape(columns, -1)
 
 
-def pack_windows(documents: DataFrame, window: int, buckets: int) -> DataFrame:
+class Runs(NamedTuple):
+    """The runs of a chunk of documents: bucket, document, first word, number of windows, and the run that has its words first."""
+
+    doc_ids: np.ndarray
+    checks: np.ndarray
+    pieces: list[bytes]
+    bucket: np.ndarray
+    doc: np.ndarray
+    at: np.ndarray
+    n: np.ndarray
+    repeated: np.ndarray
+    """Whether a smaller document of the chunk has the same run."""
+
+
+def _chunk_runs(texts: list[bytes], ids: list[int], window: int, buckets: int) -> Runs | None:
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    doc_ids = np.array(ids, np.int64)[order]
+    texts = [texts[i] for i in order]
+    checks = np.array([zlib.crc32(t) for t in texts], np.int64)
+    pieces, owner, columns = [], {}, []
+    for first, last in slices_by_size(texts, PART_BYTES):
+        data, starts, stops, bounds = flat_words(texts[first:last])
+        sizes = np.maximum(np.diff(bounds) - window + 1, 0)
+        doc = np.repeat(np.arange(last - first), sizes)
+        if not len(doc):
+            continue
+        at = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = bounds[doc] + at
+        low = _minimisers(slice_hashes(data, starts, stops), window)[place]
+        lo, hi = _runs(np.concatenate([[False], (low[1:] == low[:-1]) & (doc[1:] == doc[:-1])]))
+        joined, doc = data.tobytes(), doc[lo] + first
+        begin, end = starts[place[lo]].tolist(), stops[place[hi - 1] + window - 1].tolist()
+        new = [joined[b:e] for b, e in zip(begin, end)]
+        source = np.fromiter(map(owner.setdefault, new, doc.tolist()), np.int64, len(new))
+        pieces += new
+        columns.append(np.array([(low[lo] % np.uint64(buckets)).astype(np.int64), doc, at[lo], hi - lo, source]))
+    if not pieces:
+        return None
+    bucket, doc, at, n, source = np.concatenate(columns, axis=1)
+    return Runs(doc_ids, checks, pieces, bucket, doc, at, n, doc_ids[doc] != doc_ids[source])
+
+
+def _each_chunk(documents: DataFrame, window: int, buckets: int, rows: Callable[[Iterator[Runs]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``rows`` makes of the runs of each task, about ``CHUNK_BYTES`` of text at a time."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
+        texts: list[bytes] = []
+        ids: list[int] = []
+        held = 0
+        for batch in small_batches(batches):
+            for key, text in zip(batch.column(0).to_pylist(), binary_texts(batch.column(1))):
+                ids.append(key)
+                texts.append(text)
+                held += len(text)
+                if held >= CHUNK_BYTES:
+                    if found := _chunk_runs(texts, ids, window, buckets):
+                        yield found
+                    found, texts, ids, held = None, [], [], 0
+        if texts and (found := _chunk_runs(texts, ids, window, buckets)):
+            yield found
+
+    rows_with_id = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
+        "doc_id is not null and text is not null"
+    )
+    return rows_with_id.mapInArrow(lambda batches: rows(chunks(batches)), schema)
+
+
+def crowded_buckets(documents: DataFrame, window: int, buckets: int, limit: int) -> np.ndarray:
+    """The buckets, ascending, that would get more than ``limit`` bytes of text."""
+
+    def sizes(chunks: Iterator[Runs]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets)
+        for runs in chunks:
+            size = np.fromiter(map(len, runs.pieces), np.int64, len(runs.pieces))
+            total += np.bincount(runs.bucket, size * ~runs.repeated, buckets)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["bucket", "size"])
+
+    found = _each_chunk(documents, window, buckets, sizes, "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    return np.sort(found.where(F.col("size") > limit).toArrow().column("bucket").to_numpy())
+
+
+def pack_windows(documents: DataFrame, window: int, buckets: int, crowded: np.ndarray) -> DataFrame:
     """Rows of packed runs per bucket: doc_id, check, first word and window count of each, and their words.
 
     ``words`` is NULL in rows that hold finished spans instead: runs whose every
-    window starts in a smaller document of the same chunk.
+    window starts in a smaller document of the same chunk.  Runs of ``crowded`` buckets are left to ``single_windows``.
     """
 
-    def pack(texts: list[bytes], ids: list[int]) -> Iterator[tuple]:
-        order = sorted(range(len(ids)), key=ids.__getitem__)
-        doc_ids = np.array(ids, np.int64)[order]
-        texts = [texts[i] for i in order]
-        checks = np.array([zlib.crc32(t) for t in texts], np.int64)
-        pieces, owner, columns = [], {}, []
-        for first, last in slices_by_size(texts, PART_BYTES):
-            data, starts, stops, bounds = flat_words(texts[first:last])
-            sizes = np.maximum(np.diff(bounds) - window + 1, 0)
-            doc = np.repeat(np.arange(last - first), sizes)
-            if not len(doc):
-                continue
-            at = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            place = bounds[doc] + at
-            low = _minimisers(slice_hashes(data, starts, stops), window)[place]
-            lo, hi = _runs(np.concatenate([[False], (low[1:] == low[:-1]) & (doc[1:] == doc[:-1])]))
-            joined, doc = data.tobytes(), doc[lo] + first
-            begin, end = starts[place[lo]].tolist(), stops[place[hi - 1] + window - 1].tolist()
-            new = [joined[b:e] for b, e in zip(begin, end)]
-            source = np.fromiter(map(owner.setdefault, new, doc.tolist()), np.int64, len(new))
-            pieces += new
-            columns.append(np.array([(low[lo] % np.uint64(buckets)).astype(np.int64), doc, at[lo], hi - lo, source]))
-        if not pieces:
-            return
-        bucket, doc, at, n, source = np.concatenate(columns, axis=1)
-        repeated = doc_ids[doc] != doc_ids[source]
-        sent = np.flatnonzero(~repeated)
+    def pack(runs: Runs) -> Iterator[tuple]:
+        doc_ids, checks, pieces, bucket, doc, at, n, repeated = runs
+        sent = np.flatnonzero(~repeated & ~np.isin(bucket, crowded))
         sent = sent[np.argsort(bucket[sent], kind="stable")]
         for lo, hi in zip(*_runs(np.concatenate([[False], np.diff(bucket[sent]) == 0])[: len(sent)])):
             rows = sent[lo:hi]
@@ -113,33 +178,57 @@ def pack_windows(documents: DataFrame, window: int, buckets: int) -> DataFrame:
             spans = [doc_ids[doc[lo]], checks[doc[lo]], at[lo], stop[hi - 1]]
             yield int(doc_ids[doc[0]] % buckets), _pack(spans), None
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: list[bytes] = []
-        ids: list[int] = []
-        held = 0
-
-        def flush() -> pa.RecordBatch:
-            columns = list(zip(*pack(texts, ids))) or [()] * 3
+    def rows(chunks: Iterator[Runs]) -> Iterator[pa.RecordBatch]:
+        for runs in chunks:
+            columns = list(zip(*pack(runs))) or [()] * 3
             types = (pa.int32(), pa.binary(), pa.binary())
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "keys", "words"]
             )
 
-        for batch in small_batches(batches):
-            for key, text in zip(batch.column(0).to_pylist(), binary_texts(batch.column(1))):
-                ids.append(key)
-                texts.append(text)
-                held += len(text)
-                if held >= CHUNK_BYTES:
-                    yield flush()
-                    texts, ids, held = [], [], 0
-        if texts:
-            yield flush()
+    return _each_chunk(documents, window, buckets, rows, "bucket int, keys binary, words binary")
 
-    rows_with_id = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        "doc_id is not null and text is not null"
-    )
-    return rows_with_id.mapInArrow(rows, "bucket int, keys binary, words binary")
+
+def single_windows(documents: DataFrame, window: int, buckets: int, crowded: np.ndarray) -> DataFrame:
+    """The windows of ``crowded`` buckets as rows: a 128-bit hash, and the span of each.
+
+    The hash is NULL for finished spans, whose windows start in a smaller document of the same chunk.
+    """
+
+    def rows(chunks: Iterator[Runs]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for runs in chunks:
+            chosen = np.flatnonzero(~runs.repeated & np.isin(runs.bucket, crowded))
+            first_doc: dict[bytes, int] = {}
+            hashes: list[bytes | None] = []
+            spans: list[tuple[int, int, int]] = []
+            for doc, at, i in zip(runs.doc[chosen].tolist(), runs.at[chosen].tolist(), chosen.tolist()):
+                words = runs.pieces[i].split(b" ")
+                for k in range(len(words) - window + 1):
+                    mixed = xxh3_128_digest(b" ".join(words[k : k + window]))
+                    if runs.doc_ids[first_doc.setdefault(mixed, doc)] == runs.doc_ids[doc]:
+                        hashes.append(mixed)
+                        spans.append((doc, at + k, at + k + window))
+                    elif hashes and hashes[-1] is None and spans[-1][0] == doc and spans[-1][1] <= at + k <= spans[-1][2]:
+                        spans[-1] = (doc, spans[-1][1], at + k + window)
+                    else:
+                        hashes.append(None)
+                        spans.append((doc, at + k, at + k + window))
+            doc, first, stop = np.array(spans, np.int64).reshape(-1, 3).T
+            columns = [pa.array(hashes, pa.binary()), *map(pa.array, (runs.doc_ids[doc], runs.checks[doc], first.astype(np.int32), stop.astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "check", "first", "stop"])
+
+    return _each_chunk(documents, window, buckets, rows, f"hash binary, {_SPAN}")
+
+
+def _crowded_spans(documents: DataFrame, window: int, buckets: int, crowded: np.ndarray) -> DataFrame:
+    """The repeated spans of ``crowded`` buckets."""
+    windows = single_windows(documents, window, buckets, crowded).checkpoint()
+    lowest = windows.where("hash is not null").groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    later = windows.join(lowest.where("low < high"), "hash").where("doc_id > low")
+    columns = ["doc_id", "check", "first", "stop"]
+    return later.select(columns).union(windows.where("hash is null").select(columns))
 
 
 def later_windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -165,7 +254,7 @@ def later_windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, docum
         seed += 1
 
 
-def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
+def repeated_spans(documents: DataFrame, window: int = 13, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
     """Spans of words [first, stop) that other documents with smaller ids have too.
 
     ``check`` is the CRC-32 of the text a span belongs to, which tells apart
@@ -200,7 +289,9 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
         types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
         return pa.table([pa.array(c).cast(t) for c, t in zip(found, types)], ["doc_id", "check", "first", "stop"])
 
-    return pack_windows(documents, window, buckets).groupBy("bucket").applyInArrow(judge, _SPAN)
+    crowded = crowded_buckets(documents, window, buckets, crowded_bytes)
+    spans = pack_windows(documents, window, buckets, crowded).groupBy("bucket").applyInArrow(judge, _SPAN)
+    return spans.union(_crowded_spans(documents, window, buckets, crowded)) if len(crowded) else spans
 
 
 def _cut(text: bytes, firsts: list[int], stops: list[int]) -> tuple[bytes, int, int]:

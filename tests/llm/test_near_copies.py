@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from attrsync.llm.components import component_roots
 from attrsync.llm.embeddings import _in_buckets, close_vectors, near_duplicate_vectors
-from attrsync.llm.repeats import without_repeats
+from attrsync.llm.repeats import crowded_buckets, pack_windows, repeated_spans, without_repeats
 from attrsync.llm.simhash import near_duplicate_groups
 
 
@@ -76,6 +76,19 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert got[None].text == texts[0]
 
 
+def test_a_passage_that_crowds_a_bucket_is_found_window_by_window(spark):
+    rows = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string").repartition(5)
+    covered = [
+        {(r.doc_id, k) for r in repeated_spans(rows, 13, limit).collect() for k in range(r.first, r.stop)}
+        for limit in (0, 300, 1 << 30)
+    ]
+    assert covered[0] and covered[0] == covered[1] == covered[2]
+    crowded = crowded_buckets(rows, 13, 16, 2000)
+    assert 0 < len(crowded) < 16
+    packed = pack_windows(rows, 13, 16, crowded).where("words is not null").select("bucket").distinct().collect()
+    assert packed and not {r.bucket for r in packed} & set(crowded.tolist())
+
+
 def test_vectors_are_linked_from_a_cosine_of_nine_tenths(spark):
     random_ = np.random.default_rng(3)
     base = random_.standard_normal((60, 16))
