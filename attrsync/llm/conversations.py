@@ -24,9 +24,11 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrsync.llm.text import records
+
 STRETCH = 1024
 """Turn numbers that are repaired by one task at a time."""
 
@@ -146,12 +148,6 @@ def _turn_code(initial: str, fault: str | None) -> int:
     return 3 * ROLE_OF.get(initial, 0) + (SOUND if fault is None else CUT_OFF if fault == "truncated" else MUST_GO)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, 1000):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, 1000).columns))
-
-
 def find_faults(turns: DataFrame) -> DataFrame:
     """The turns with their ``fault``: blank, duplicate (role and text came before), truncated, or NULL.
 
@@ -202,7 +198,7 @@ _SUMMARY = (
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per stretch: what is wrong with it, and the way from each state before it to each behind it."""
     rows = []
-    for (conversation, stretch), turns in groupby(_records(batches), lambda r: r[:2]):
+    for (conversation, stretch), turns in groupby(records(batches), lambda r: r[:2]):
         vectors, shifts = [_only(state) for state in range(4)], [0] * 4
         count = dict.fromkeys(FAULTS, 0)
         n = illegal = numbers = 0
@@ -241,7 +237,7 @@ def _fix_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk over a conversation's stretches and fix the states between them; also count faulty neighbours across cuts."""
     schema = f"{_SUMMARY}, enter int, leave int, cost long, closing string"
     rows = []
-    for _, group in groupby(_records(batches), lambda r: r[0]):
+    for _, group in groupby(records(batches), lambda r: r[0]):
         stretches = list(group)
         total, vector, came_from = 0, _only(START), []
         for row in stretches:
@@ -292,7 +288,7 @@ _EDITS = "conversation string, stretch long, place long, edit string, turn long,
 def _edit_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply the cheapest edits to each stretch, whose first row tells the states around it."""
     rows: list[tuple] = []
-    for (conversation, stretch), group in groupby(_records(batches), lambda r: r[:2]):
+    for (conversation, stretch), group in groupby(records(batches), lambda r: r[:2]):
         enter, leave, closing = next(group)[6:]
         turns = [r[2:6] for r in group]
         edits = cheapest_edits(bytes(_turn_code(role[:1], fault) for _, role, fault, _ in turns), enter, leave)
@@ -352,7 +348,7 @@ def digest_conversations(edits: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for conversation, group in groupby(_records(batches), lambda r: r[0]):
+        for conversation, group in groupby(records(batches), lambda r: r[0]):
             audit, state, line_break = [], hashlib.sha256(), b""
             for _, edit, role, text in group:
                 audit.append(edit)

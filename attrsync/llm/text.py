@@ -38,6 +38,12 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(first, rows)
 
 
+def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """All rows as tuples, a thousand at a time in memory."""
+    for batch in small_batches(batches):
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def word_chunks(
     texts: list[bytes], lower: bool = False, size: int = 1 << 20
 ) -> Iterator[tuple[int, int, list[bytes], np.ndarray]]:
