@@ -160,14 +160,15 @@ def find_faults(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("role").cast("string"), F.lit(" ")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit(" ")).alias("text"),
     )
-    before = Window.partitionBy("conversation", "role", "text").orderBy(F.col("turn").asc_nulls_first())
-    written = F.rtrim(F.col("text"), F.lit(SPACE))
+    before = Window.partitionBy("conversation", "role", "mark").orderBy(F.col("turn").asc_nulls_first())
+    last = F.substring(F.rtrim(F.col("text"), F.lit(SPACE)), -1, 1)
     fault = (
-        F.when(written == "", "blank")
+        F.when(F.col("last") == "", "blank")
         .when(F.col("copy") > 1, "duplicate")
-        .when(~F.substring(written, -1, 1).isin(".", "!", "?"), "truncated")
+        .when(~F.col("last").isin(".", "!", "?"), "truncated")
     )
-    return rows.withColumn("copy", F.row_number().over(before)).withColumn("fault", fault)
+    marked = rows.withColumn("mark", F.unhex(F.sha2(F.col("text").cast("binary"), 256))).withColumn("last", last)
+    return marked.withColumn("copy", F.row_number().over(before)).withColumn("fault", fault)
 
 
 def _stretches(turns: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def _stretches(turns: DataFrame) -> DataFrame:
         F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(-(1 << 62))).cast("long").alias("stretch"),
         "turn",
         "role",
-        F.xxhash64("text").alias("mark"),
+        "mark",
         "copy",
         "fault",
         F.when(must_go.isNull() | ~must_go, F.col("text")).alias("text"),
@@ -323,7 +324,7 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     missing turn numbers (``gaps``) and the ``cost`` of the edits.  An empty table gives two empty results.
     """
     stretches = _stretches(turns)
-    plan = plan_repairs(stretches)
+    plan = plan_repairs(stretches).checkpoint()
     states = plan.select("conversation", "stretch", "enter", "leave", "closing")
     edits = (
         stretches.withColumn("is_turn", F.lit(True))

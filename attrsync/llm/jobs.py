@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrsync.llm import decontamination, embeddings, html_text, language_model, packing, quality, repeats, sharding, simhash
+from attrsync.llm import decontamination, embeddings, html_text, language_model, packing, personal_data, quality, repeats, sharding, simhash
 from attrsync.llm import toxicity as toxic
 from attrsync.llm.text import WHITE_SPACE, id_remainder
 
@@ -99,3 +99,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """How many other embeddings lie within a cosine of 0.9 of each, and which one stands for its group."""
     return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: what has the usual form, and what only its context gives away."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+        for i, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(F.concat("base", "added")).alias("spans"),
+    )

@@ -37,6 +37,9 @@ GAP_COST = 0.05
 TOXIC_FROM = 0.3
 """Probability from which a document is called toxic."""
 
+MOST_WITHOUT_EVIDENCE = -1.0
+"""Log-odds of a text without any evidence, at most: however few labels there are, it is never called toxic."""
+
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b".,;:!?\"'()")] = True
 PART_BYTES = 1 << 20
@@ -53,7 +56,7 @@ class ToxicityModel:
     decay: float = 1.0
     rate: float = 1.0
     slope: float = 1.0
-    intercept: float = 0.0
+    intercept: float = -10.0
 
 
 def maximal_segments(places: list[int], scores: list[float], gap_cost: float = GAP_COST) -> list[float]:
@@ -210,7 +213,8 @@ def _calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     model.rate = len(clean) / chances if chances else 1.0
     x = np.array([np.log1p(_evidence(r.n, r.segments, model)) for r in rows])
     if len(x):
-        model.slope, model.intercept = _fit_logistic(x, np.array([r.label == 1 for r in rows], float))
+        model.slope, intercept = _fit_logistic(x, np.array([r.label == 1 for r in rows], float))
+        model.intercept = min(intercept, MOST_WITHOUT_EVIDENCE)
     return model
 
 
@@ -220,7 +224,7 @@ def fit_toxicity(
     """Learn from at most ``rows`` documents whose label ``toxic`` is known and that ``training`` allows.
 
     Four fifths of them give the words' log-odds, the rest the calibration.
-    Without labelled rows the model finds nothing toxic.
+    Without labelled rows, or with too few to learn a word from, the model finds nothing toxic.
     """
     sample = labelled_sample(documents, labels, "toxic", training, rows).checkpoint()
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0

@@ -153,6 +153,15 @@ def test_classifiers_tell_held_out_documents_apart(spark):
     assert ((held.q >= 0.3) == (held.doc_id % 3 != 0)).mean() > 0.95
 
 
+def test_nothing_is_toxic_without_usable_labels(spark):
+    """Made-up documents of which none, or a handful, have a label."""
+    documents = spark.createDataFrame([(i, f"text {i} zuggle") for i in range(60)] + [(60, None)], "doc_id long, text string")
+    for labels in ([], [(i, None) for i in range(60)], [(i, 1) for i in range(4)], [(i, i % 2) for i in range(8)]):
+        table = spark.createDataFrame(labels, "doc_id long, toxic int")
+        model = fit_toxicity(documents, table, F.lit(True))
+        assert documents.where(toxicity(model, F.col("text")) >= 0.3).count() == 0
+
+
 def test_language_model_counts_exactly_and_beats_word_frequencies(spark):
     rnd = random.Random(8)
     texts = ["The cat sat on the mat and the dog ran to the tree " * rnd.randrange(1, 5) + rnd.choice("xyz") for _ in range(80)] + [None, "", "unseen"]
