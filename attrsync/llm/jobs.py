@@ -104,8 +104,9 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data: what has the usual form, and what only its context gives away."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda span: span["kind"])
     counts = [
-        F.size(F.filter("base", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+        (F.size("base") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{name}")
         for i, name in enumerate(personal_data.KINDS)
     ]
     return found.select(
