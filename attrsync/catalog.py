@@ -19,7 +19,7 @@ from attrsync.operators import batches as batching
 from attrsync.operators import reshape, rows
 from attrsync.plans import changes as ch
 from attrsync.plans import profile as pf
-from attrsync.plans import reports, sync
+from attrsync.plans import exclusions, history, reports, sync
 from attrsync.sources import schemas
 from attrsync.sources.crm import DryRunTransport
 from attrsync.sources.csv import csv_round_trip
@@ -216,11 +216,7 @@ def count_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The last audit-log row per customer."""
-    log = _table(spark, folder, "change_log")
-    order = [F.col("update_time").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in PROFILE_COLUMNS[1:] + ("status",)
-    ]
-    return rows.latest_per_key(log, "wallet_username", order)
+    return history.last_sent(_table(spark, folder, "change_log"))
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,6 +394,35 @@ def source_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- history and exclusions ---------------------------------------------------
+
+def attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the CRM had been told about each customer at any time, as validity intervals."""
+    return history.attribute_history(_table(spark, folder, "change_log"))
+
+
+def flapping_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose attribute keeps switching between the same two values."""
+    return history.flapping_attributes(_table(spark, folder, "change_log"))
+
+
+def trace_crm_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Where snapshot and CRM export disagree, what was last sent, and which side departs from it."""
+    return history.trace_crm_discrepancies(
+        *[_table(spark, folder, name) for name in ("attribute_snapshot", "attribute_daily", "change_log")]
+    )
+
+
+def sync_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account row that is not eligible, with each condition it fails."""
+    return exclusions.exclusion_reasons(_table(spark, folder, "player_accounts"), _table(spark, folder, "crm_customers"), RULES)
+
+
+def crm_id_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts unknown to the CRM only because it spells their id with other case or white space."""
+    return exclusions.crm_id_near_misses(_table(spark, folder, "player_accounts"), _table(spark, folder, "crm_customers"))
+
+
 # -- loads and delivery ------------------------------------------------------
 
 def csv_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from attrsync import catalog
 from attrsync import catalog_sql as cs
-from attrsync.plans import changes, profile, reports
+from attrsync.plans import changes, exclusions, history, profile, reports
 from tests.conftest import data_folder
 from tests.sql_check import assert_same, duck
 
@@ -28,6 +28,11 @@ CASES = {
     "anti_join_keys": (catalog.anti_join_keys, changes.ANTI_JOIN_KEYS_SQL),
     "upsert_snapshot": (catalog.upsert_snapshot, changes.UPSERT_SNAPSHOT_SQL),
     "reconcile_daily": (catalog.reconcile_daily, changes.RECONCILE_DAILY_SQL),
+    "attribute_history": (catalog.attribute_history, history.ATTRIBUTE_HISTORY_SQL),
+    "flapping_attributes": (catalog.flapping_attributes, history.FLAPPING_ATTRIBUTES_SQL),
+    "trace_crm_discrepancies": (catalog.trace_crm_discrepancies, history.TRACE_CRM_DISCREPANCIES_SQL),
+    "sync_exclusion_reasons": (catalog.sync_exclusion_reasons, exclusions.SYNC_EXCLUSION_REASONS_SQL),
+    "crm_id_near_misses": (catalog.crm_id_near_misses, exclusions.CRM_ID_NEAR_MISSES_SQL),
 }
 
 
