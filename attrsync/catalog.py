@@ -431,12 +431,17 @@ def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return csv_round_trip(accounts, work_dir(spark, "csv_load"))
 
 
+def _stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The request bodies, written once for the several steps of a delivery."""
+    return Table(spark, work_dir(spark, "payloads"), sync.PAYLOADS).replace(_payloads(spark, folder))
+
+
 def push_batches(spark: SparkSession, folder: str, transport=None) -> DataFrame:
     """Send every body (a dry run answering 200 unless a transport is given)."""
     receipts = Table(spark, work_dir(spark, "receipts"), schemas.RECEIPTS)
     receipts.replace(spark.createDataFrame([], schemas.RECEIPTS))
     sent = sync.deliver_payloads(
-        receipts, _payloads(spark, folder), transport or DryRunTransport(200), "push_batches"
+        receipts, _stored_payloads(spark, folder), transport or DryRunTransport(200), "push_batches"
     )
     return sent.select("batch_id", "status_code", "response")
 
@@ -446,7 +451,7 @@ def deliver_change_batches(spark: SparkSession, folder: str, transport=None) ->
     receipts = Table(spark, work_dir(spark, "receipts"), schemas.RECEIPTS)
     receipts.replace(spark.createDataFrame([], schemas.RECEIPTS))
     sent = sync.deliver_payloads(
-        receipts, _payloads(spark, folder), transport or DryRunTransport(200), "deliver"
+        receipts, _stored_payloads(spark, folder), transport or DryRunTransport(200), "deliver"
     )
     return sent.select("batch_id", "n_customers", "status_code", "outcome")
 

@@ -35,7 +35,7 @@ from attrsync import PROFILE_COLUMNS, PROFILE_KEY
 from attrsync.functions import as_utc
 from attrsync.operators.batches import assign_batches
 from attrsync.operators.reshape import build_payloads
-from attrsync.operators.rows import latest_per_key
+from attrsync.operators.rows import anti_join_keys, latest_per_key
 from attrsync.plans.changes import (
     CHANGE_MODES,
     audit_rows,
@@ -48,7 +48,7 @@ from attrsync.plans.changes import (
 from attrsync.plans.profile import ProfileRules, build_profile
 from attrsync.plans.reports import daily_conflict_keys
 from attrsync.sources import schemas
-from attrsync.sources.crm import push_batches
+from attrsync.sources.crm import REFUSALS, push_around_refusals, push_batches
 from attrsync.sources.store import Table
 from attrsync.sources.tables import Sources
 
@@ -98,10 +98,13 @@ class SyncStore:
         self.audit_log = Table(spark, f"{self.root}/audit_log", schemas.AUDIT_LOG)
         self.payloads = Table(spark, f"{self.root}/payloads", PAYLOADS)
         self.receipts = Table(spark, f"{self.root}/receipts", schemas.RECEIPTS)
+        self.deliveries = Table(spark, f"{self.root}/deliveries", schemas.DELIVERIES)
+        self.refused = Table(spark, f"{self.root}/refused", schemas.REFUSED_CHANGES)
 
-    def compact(self) -> None:
-        """Fold the audit log's hourly appends into one version."""
-        self.audit_log.compact()
+    def compact(self) -> dict[str, int]:
+        """Fold the audit log's hourly appends into one version; return its row counts before and after."""
+        before = self.audit_log.read().count()
+        return {"rows_before": before, "rows_after": self.audit_log.compact().count()}
 
     def initialise(self, snapshot: DataFrame, audit_log: DataFrame | None = None) -> SyncStore:
         """Start the store from existing snapshot and audit-log rows."""
@@ -248,6 +251,52 @@ def sync_run(
     return RunReport(run=run, figures=figures, receipts=receipts, snapshot=new_snapshot)
 
 
+def deliver_around_refusals(
+    store: SyncStore,
+    changes: DataFrame,
+    transport,
+    as_of: dt.datetime,
+    *,
+    max_keys: int = 1000,
+    callback_url: str,
+    fields: dict[str, str] = OUTBOUND_FIELDS,
+    pause_s: float = 2.0,
+    parallelism: int = 1,
+) -> DataFrame:
+    """Deliver ``changes`` although the CRM refuses some customers; return (key, batch_id, accepted) per customer.
+
+    Refused requests are halved until each refused customer stands alone.  Their change rows go to the table ``refused``
+    with the CRM's answer, and the snapshot advances for all others.  A customer with several change rows is
+    sent, accepted or refused with all of them.  Started again at the same instant, only customers not yet accepted are sent.
+    """
+    key, run = PROFILE_KEY, run_tag(as_of, "isolated")
+    changes = store.changes.replace(changes)
+    batches = assign_batches(changes, key, max_keys)
+    if not store.deliveries.exists():
+        store.deliveries.replace(store.spark.createDataFrame([], schemas.DELIVERIES))
+
+    def answers() -> DataFrame:
+        """The answer that settles each customer: an acceptance, or else the one for the smallest request."""
+        own = store.deliveries.read().where(F.col("run") == run).withColumn(key, F.explode("customers"))
+        return latest_per_key(own, key, [_accepted_outcome().desc(), F.col("n_customers")])
+
+    done = answers().where(_accepted_outcome())
+    pending = anti_join_keys(changes, done, key)
+    payloads = store.payloads.replace(build_payloads(pending, key, fields, callback_url, max_keys, batches=batches))
+    pause = pause_s if payloads.limit(2).count() > 1 else 0.0
+    sent = push_around_refusals(payloads, transport, pause, parallelism)
+    store.deliveries.append(sent.withColumn("run", F.lit(run)))
+
+    settled = batches.select(key, "batch_id").join(
+        answers().select(key, "n_customers", "status_code", "response", _accepted_outcome().alias("accepted")), key
+    )
+    alone = settled.where(~F.col("accepted") & (F.col("n_customers") == 1) & F.col("status_code").isin(*REFUSALS))
+    store.refused.replace(changes.join(alone.select(key, "status_code", "response"), key))
+    accepted = changes.join(settled.where("accepted").select(key), key, "left_semi")
+    store.snapshot.replace(upsert_snapshot(store.snapshot.read(), accepted, key))
+    return settled.select(key, "batch_id", "accepted")
+
+
 def hourly_sync_run(store: SyncStore, sources: Sources, transport, as_of: dt.datetime, **options) -> RunReport:
     """The hourly run: send only new or differing rows; conflicting keys stop the run."""
     return sync_run(store, sources, transport, as_of, mode="changed", **options)
@@ -286,6 +335,42 @@ def reconcile_then_sync_run(
     return report
 
 
+@dataclass(frozen=True)
+class PurgeReport:
+    """Rows removed per table, and folders with older versions that the owner of the storage has to delete."""
+
+    removed: dict[str, int]
+    folders_left: list[str]
+
+
+def erased_customers(accounts: DataFrame, tombstone: str) -> DataFrame:
+    """Wallets all of whose accounts were erased; one that a living account shares is not among them."""
+    erased = F.coalesce(F.col("name") == tombstone, F.lit(False))
+    return (
+        accounts.where(F.col("wallet_username").isNotNull())
+        .groupBy(F.col("wallet_username").alias(PROFILE_KEY))
+        .agg(F.bool_and(erased).alias("erased"))
+        .where("erased")
+        .select(PROFILE_KEY)
+    )
+
+
+def purge_erased_customers(store: SyncStore, accounts: DataFrame, tombstone: str) -> PurgeReport:
+    """Remove erased customers from the stored snapshot and the audit log, older versions included.
+
+    Both tables are written anew as complete versions.  Rows without a key, or whose key has no account, stay.
+    A purge that stopped between the tables is simply run again.
+    """
+    erased = erased_customers(accounts, tombstone).checkpoint()
+    removed, left = {}, []
+    for name, table in (("attribute_snapshot", store.snapshot), ("change_log", store.audit_log)):
+        before = table.read().count()
+        left += table.purge(anti_join_keys(table.read(), erased, PROFILE_KEY))
+        removed[name] = before - table.read().count()
+    log.info("purged rows of erased customers: %s", removed)
+    return PurgeReport(removed, left)
+
+
 REPLAY_FIGURES = (
     "snapshot_rows",
     "profile_rows",

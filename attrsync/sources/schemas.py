@@ -7,6 +7,7 @@ another type is refused instead of silently read as NULL.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
@@ -86,6 +87,14 @@ RECEIPTS = _schema(
     ("response", StringType()),
 )
 
+DELIVERIES = StructType(RECEIPTS.fields + [StructField("customers", ArrayType(StringType()), True)])
+"""Receipts that name the customers of their request."""
+
+REFUSED_CHANGES = StructType(
+    PROFILE.fields + [StructField("status_code", IntegerType(), True), StructField("response", StringType(), True)]
+)
+"""Change rows that the CRM refused, with its answer."""
+
 SOURCES = {
     "player_accounts": PLAYER_ACCOUNTS,
     "crm_customers": CRM_CUSTOMERS,

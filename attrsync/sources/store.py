@@ -9,12 +9,14 @@ every change as a new *commit* folder next to the old ones::
     <root>/c00000002-.../_COMMITTED     written only after the data is complete
 
 A reader takes the latest committed ``replace`` (or ``compact``, which
-:meth:`Table.compact` writes) and every ``append`` after it.  A failed or interrupted write leaves a folder without
-``_COMMITTED``, which readers ignore, so readers always see a complete version.
+:meth:`Table.compact` and :meth:`Table.purge` write) and every ``append`` after it.  A failed or
+interrupted write leaves a folder without ``_COMMITTED``, which readers ignore, so
+readers always see a complete version.
 Appends carry a tag; appending a tag that is already committed is a no-op,
 which makes retried appends (restarted runs, replayed stream batches) exactly
-once.  One writer per table at a time is assumed.  Nothing is ever deleted;
-old commits stay readable until an operator removes them.
+once.  One writer per table at a time is assumed.  Old commits stay on disk
+until the owner of the storage removes them; :meth:`Table.purge` names those that
+must go, and empties by itself only what the same object wrote before.
 
 Paths go through the Hadoop FileSystem API, so any cluster file system works;
 finding the committed folders takes one listing and one glob, however many
@@ -70,10 +72,13 @@ class Table:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self._written: set[str] = set()
 
     def with_schema(self, schema: StructType) -> Table:
         """The same folder read with another schema (after a replace changed it)."""
-        return Table(self.spark, self.location, schema)
+        other = Table(self.spark, self.location, schema)
+        other._written = self._written
+        return other
 
     # -- listing -----------------------------------------------------------
     def _commits(self) -> tuple[list[Commit], int]:
@@ -141,9 +146,14 @@ class Table:
         name = f"c{highest + 1:08d}-{kind}" + (f"-{tag}" if tag else "")
         location = f"{self.location}/{name}"
         df.write.mode("errorifexists").parquet(location)
+        self._mark(location)
+        return Commit(highest + 1, kind, tag, location)
+
+    def _mark(self, location: str) -> None:
+        """Make a completely written commit visible."""
         fs, marker = _path(self.spark, f"{location}/{COMMIT_MARKER}")
         fs.create(marker, False).close()
-        return Commit(highest + 1, kind, tag, location)
+        self._written.add(location)
 
     def replace(self, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``df`` the whole content of the table and return the table.
@@ -168,6 +178,49 @@ class Table:
             self._commit(self._align(df), "append", tag)
         return self.read()
 
+    def append_each(self, df: DataFrame, tag: str) -> DataFrame:
+        """Add the rows of ``df`` as one append per value of its column ``tag``, in the order of the values.
+
+        For loading a history of appends: one job writes them all, then they become visible
+        one by one.  Tags that are already committed are left out.
+        """
+        done, highest = self._commits()
+        known = [c.tag for c in done if c.tag is not None]
+        rows = df.where(~F.col(tag).isin(known)) if known else df
+        staged = f"{self.location}/staged-{uuid.uuid4().hex[:12]}"
+        columns = [f.name for f in self.schema.fields]
+        aligned = rows.select(*columns, F.concat(F.lit("t"), F.col(tag)).alias("_append"))
+        aligned.repartition("_append").write.partitionBy("_append").parquet(staged)
+        fs, root = _path(self.spark, staged)
+        folders = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+        for seq, name in enumerate(folders, highest + 1):
+            location = f"{self.location}/c{seq:08d}-append-{name.removeprefix('_append=t')}"
+            if not fs.rename(_path(self.spark, f"{staged}/{name}")[1], _path(self.spark, location)[1]):
+                raise OSError(f"cannot move an append to {location}")
+            self._mark(location)
+        return self.read()
+
+    def purge(self, keep: DataFrame) -> list[str]:
+        """Make ``keep`` the whole content and leave no older version to this table's readers.
+
+        Tags stay known.  Files of older versions that this object wrote are deleted.  The folders of all others are
+        returned: they may still hold purged rows until the owner of the storage deletes them.
+        """
+        current = self._commit(self._align(keep), "compact", None)
+        fs, root = _path(self.spark, self.location)
+        left = []
+        for folder in fs.listStatus(root):
+            location = f"{self.location}/{folder.getPath().getName()}"
+            if not folder.isDirectory() or location == current.location:
+                continue
+            files = [f.getPath() for f in fs.listStatus(folder.getPath()) if f.getPath().getName() != COMMIT_MARKER]
+            if location in self._written:
+                for file in files:
+                    fs.delete(file, True)
+            elif files:
+                left.append(location)
+        return left
+
     def compact(self, rows: DataFrame | None = None) -> DataFrame:
         """Fold the appends since the last replacement into one complete version and return the table.
 

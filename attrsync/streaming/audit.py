@@ -25,15 +25,16 @@ def stream_audit_append(
     Each micro-batch is appended under a tag made of the stream's identity and
     the batch id.  Spark replays a batch whose commit it did not record; the
     tag makes that replay a no-op when the append had completed, so no row is
-    appended twice and none is lost across restarts.
+    appended twice and none is lost across restarts.  Rows appended to the change table
+    since the last start are streamed by the next.
     """
     commits = changes.live_commits()
     if not commits:
         raise ValueError(f"{changes.location}: change table has no committed rows")
     name = stream_id(checkpoint)
-    rows = file_stream(spark, commits[0].location, schemas.PROFILE, max_files_per_trigger)
-    for commit in commits[1:]:
-        rows = rows.union(file_stream(spark, commit.location, schemas.PROFILE, max_files_per_trigger))
+    # One source over all complete versions: a restart may find more of them, but never another number of sources.
+    folders = ",".join(commit.location.rsplit("/", 1)[1] for commit in commits)
+    rows = file_stream(spark, f"{changes.location}/{{{folders}}}", schemas.PROFILE, max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.append(audit_rows(batch, as_of), tag=f"stream-{name}-{batch_id}")
