@@ -24,7 +24,7 @@ from attrsync.sources import schemas
 from attrsync.sources.crm import DryRunTransport
 from attrsync.sources.csv import csv_round_trip
 from attrsync.sources.store import Table, work_dir
-from attrsync.sources.tables import load_sources, load_table, run_sql as bound_sql, scan_table as scan, table_path
+from attrsync.sources.tables import check_files, load_sources, load_table, run_sql as bound_sql, scan_table as scan, table_path
 from attrsync.streaming import bonus as bonus_stream
 from attrsync.streaming import profile as profile_stream
 from attrsync.streaming import review as review_stream
@@ -388,7 +388,9 @@ def approx_unclaimed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_intake_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume, distinct rows and NULL keys per source, refusing schema drift."""
+    """Volume, distinct rows and NULL keys per source, refusing schema drift in any file."""
+    for name in reports.SOURCE_KEYS:
+        check_files(spark, table_path(folder, name), schemas.SOURCES[name])
     return reports.source_intake_validation(
         {name: _table(spark, folder, name) for name in reports.SOURCE_KEYS}
     )

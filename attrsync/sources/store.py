@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,10 +180,10 @@ class Table:
         return self.read()
 
     def append_each(self, df: DataFrame, tag: str) -> DataFrame:
-        """Add the rows of ``df`` as one append per value of its column ``tag``, in the order of the values.
+        """Add the rows of ``df`` as one append per value of its column ``tag``, numbered in the order of the values.
 
-        For loading a history of appends: one job writes them all, then they become visible
-        one by one.  Tags that are already committed are left out.
+        For loading a history of appends: one job writes them all, then each becomes visible as a whole.
+        Tags that are already committed are left out.
         """
         done, highest = self._commits()
         known = [c.tag for c in done if c.tag is not None]
@@ -190,14 +191,19 @@ class Table:
         staged = f"{self.location}/staged-{uuid.uuid4().hex[:12]}"
         columns = [f.name for f in self.schema.fields]
         aligned = rows.select(*columns, F.concat(F.lit("t"), F.col(tag)).alias("_append"))
-        aligned.repartition("_append").write.partitionBy("_append").parquet(staged)
+        tasks = self.spark.sparkContext.defaultParallelism
+        aligned.repartition(tasks, "_append").write.partitionBy("_append").parquet(staged)
         fs, root = _path(self.spark, staged)
         folders = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
-        for seq, name in enumerate(folders, highest + 1):
+
+        def publish(seq: int, name: str) -> None:
             location = f"{self.location}/c{seq:08d}-append-{name.removeprefix('_append=t')}"
             if not fs.rename(_path(self.spark, f"{staged}/{name}")[1], _path(self.spark, location)[1]):
                 raise OSError(f"cannot move an append to {location}")
             self._mark(location)
+
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(publish, range(highest + 1, highest + 1 + len(folders)), folders))
         return self.read()
 
     def purge(self, keep: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,16 @@ def read_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     return table.select(*[table[f.name] for f in schema.fields])
 
 
+def check_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise :class:`SchemaDriftError` if any file of a Parquet table lacks a declared column or retypes it.
+
+    Spark takes a table's schema from one footer; here every file's footer is read, each by a small task.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda file: check_schema(spark.read.parquet(file).schema, schema, file), files))
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole table as stored, by Parquet path or catalog name."""
     return spark.read.parquet(name) if is_path(name) else spark.table(name)

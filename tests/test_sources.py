@@ -7,7 +7,7 @@ import pytest
 from attrsync.sources import schemas
 from attrsync.sources.crm import HttpTransport
 from attrsync.sources.store import work_dir
-from attrsync.sources.tables import SchemaDriftError, read_table, run_sql
+from attrsync.sources.tables import SchemaDriftError, check_files, read_table, run_sql
 
 
 def test_drift_is_refused(spark):
@@ -36,3 +36,13 @@ def test_transport_failure_is_a_receipt():
     status, response = transport.send("{}")
     assert status is None and response
     assert "made-up" not in repr(transport)
+
+
+def test_a_column_missing_from_a_second_file_is_found(spark, scratch_dir):
+    crm = spark.createDataFrame([("W1", None, "acme")], schemas.CRM_CUSTOMERS)
+    for rows in (crm, crm):
+        rows.write.mode("append").parquet(scratch_dir)
+    check_files(spark, scratch_dir, schemas.CRM_CUSTOMERS)
+    crm.drop("PlayerID").write.mode("append").parquet(scratch_dir)
+    with pytest.raises(SchemaDriftError, match="missing column PlayerID"):
+        check_files(spark, scratch_dir, schemas.CRM_CUSTOMERS)

@@ -69,3 +69,28 @@ def test_compaction_keeps_rows_and_applied_appends(spark, scratch_dir):
     table.replace(more)
     table.append(more, tag="run-1")
     assert table.read().count() == 2
+
+
+def test_a_history_of_appends_is_loaded_once_and_survives_compaction(spark, scratch_dir):
+    schema = "k string, v long"
+    table = Table(spark, scratch_dir, spark.createDataFrame([], schema).schema)
+    table.replace(spark.createDataFrame([], schema))
+    runs = spark.createDataFrame([("a", 1, "r1"), ("a", 1, "r1"), ("b", 2, "r2"), ("c", None, "r3")], schema + ", run string")
+    for _ in range(2):
+        table.append_each(runs, "run")
+        assert [c.tag for c in table.live_commits()] == [None, "r1", "r2", "r3"]
+    assert table.compact().count() == 4 and len(table.live_commits()) == 1
+    assert table.append(runs.where("run = 'r2'").drop("run"), tag="r2").count() == 4
+
+
+def test_purge_leaves_no_older_rows_of_its_own_and_names_the_rest(spark, scratch_dir):
+    schema = "k string"
+    earlier = Table(spark, scratch_dir, spark.createDataFrame([], schema).schema)
+    earlier.replace(spark.createDataFrame([("erased",), ("a",)], schema))
+    table = Table(spark, scratch_dir, earlier.schema)
+    table.append(spark.createDataFrame([("erased",)], schema), tag="run-1")
+    left = table.purge(table.read().where("k <> 'erased'"))
+    assert _rows(table.read()) == [("a",)] and table.has_tag("run-1")
+    assert left == [f"{scratch_dir}/c00000001-replace"]
+    assert _rows(spark.read.parquet(*left)) == [("a",), ("erased",)]
+    assert not [f for f in os.listdir(f"{scratch_dir}/c00000002-append-run-1".removeprefix("file:")) if f.endswith(".parquet")]

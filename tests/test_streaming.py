@@ -12,8 +12,10 @@ from attrsync.sources import schemas
 from attrsync.sources.store import Table, work_dir
 from attrsync.streaming.audit import stream_audit_append
 from attrsync.streaming.bonus import GRANTS, stream_unclaimed_bonus_counts
-from attrsync.streaming.profile import StreamState, stream_profile_changes
+from attrsync.streaming.expiry import COUNT_CHANGES, stream_count_changes
+from attrsync.streaming.profile import StreamState, stream_account_state, stream_profile_changes
 from attrsync.streaming.review import LATEST_REVIEW, stream_latest_review
+from attrsync.streaming.state import file_stream
 from tests import scenario as sc
 
 
@@ -131,3 +133,59 @@ def test_one_bonus_state_answers_for_two_instants(spark):
     for as_of in (sc.AS_OF, sc.AS_OF + dt.timedelta(days=400), sc.AS_OF - dt.timedelta(days=30)):
         result = stream_unclaimed_bonus_counts(spark, source, as_of, grants, checkpoint)
         assert _sorted(result) == _sorted(unclaimed_bonus_counts(bonuses, as_of))
+
+
+def test_audit_stream_takes_later_appends_after_a_restart(spark):
+    log, changes = Table(spark, work_dir(spark, "log"), schemas.AUDIT_LOG), Table(spark, work_dir(spark, "changes"), schemas.PROFILE)
+    log.replace(spark.createDataFrame([], schemas.AUDIT_LOG))
+    changes.replace(spark.createDataFrame(sc.EXPECTED_PROFILE, schemas.PROFILE))
+    checkpoint = work_dir(spark, "audit-checkpoint")
+    assert stream_audit_append(spark, changes, log, sc.AS_OF, checkpoint).count() == 3
+    changes.append(spark.createDataFrame(sc.SNAPSHOT, schemas.PROFILE))
+    assert stream_audit_append(spark, changes, log, sc.AS_OF, checkpoint).count() == 6
+    assert stream_audit_append(spark, changes, log, sc.AS_OF, checkpoint).count() == 6
+
+
+def test_state_compaction_between_batches_changes_nothing(spark):
+    data = {"reviews": _reviews(spark), "bonuses": sc.sources(spark).bonuses}
+    state, rules, folders = StreamState(work_dir(spark, "state")), ProfileRules(as_of=sc.AS_OF), [work_dir(spark, name) for name in data]
+    parts = [rows.randomSplit([1.0] * 3, seed=9) for rows in data.values()]
+    for arrived in zip(*parts):
+        for rows, folder in zip(arrived, folders):
+            rows.coalesce(1).write.mode("append").parquet(folder)
+        stream_account_state(spark, *folders, rules, state)
+        state.compact(spark)
+        assert len(state.grants(spark).live_commits()) == len(state.reviews(spark).live_commits()) == 1
+    for as_of in (sc.AS_OF, sc.AS_OF + dt.timedelta(days=10)):
+        result = stream_account_state(spark, *folders, ProfileRules(as_of=as_of), state)
+        want = latest_review(data["reviews"], "ACME").join(unclaimed_bonus_counts(data["bonuses"], as_of), "username", "full")
+        assert _sorted(result) == _sorted(want)
+
+
+def test_counts_change_as_time_passes(spark):
+    """Made-up grants whose claims and bounds end at different hours; the clock stops and goes on."""
+    rnd = random.Random(11)
+    start = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+
+    def bound(hour: int) -> str:
+        return f"{start + dt.timedelta(hours=hour):%Y-%m-%d %H:%M:%S}"
+
+    rows = [(f"ACME_{rnd.randrange(6)}", rnd.choice(["t", None]), bound(rnd.randrange(-3, 9)), rnd.choice([bound(rnd.randrange(14)), "n/a"]),
+             rnd.choice([0, 0, 1, None]), start) for _ in range(120)]
+    bonuses, source, ticks = spark.createDataFrame(rows, schemas.BONUS_LEDGER), work_dir(spark, "bonuses"), work_dir(spark, "ticks")
+    _write_parts(bonuses, source, 2)
+    state, checkpoint = StreamState(work_dir(spark, "state")), work_dir(spark, "clock")
+    stream_unclaimed_bonus_counts(spark, source, sc.AS_OF, state.grants(spark), state.bonus_checkpoint)
+    changes, instants = Table(spark, work_dir(spark, "changes"), COUNT_CHANGES), [start + dt.timedelta(hours=h) for h in range(12)]
+    for part in (instants[:5], instants[5:6], instants[6:]):
+        spark.createDataFrame([(t,) for t in part], "instant timestamp").coalesce(1).write.mode("append").parquet(ticks)
+        got = stream_count_changes(spark, file_stream(spark, ticks, "instant timestamp"), state.grants(spark), changes, checkpoint)
+        _forget_last_batch(checkpoint)
+    want, before = [], {}
+    for instant in instants:
+        now = {r.username: r[1] for r in unclaimed_bonus_counts(bonuses, instant).collect()}
+        for user in {*now, *before}:
+            if now.get(user, 0) != before.get(user, 0):
+                want.append((user, instant.replace(tzinfo=None), now.get(user, 0)))
+        before = now
+    assert _sorted(got) == sorted(want, key=repr)

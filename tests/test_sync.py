@@ -166,3 +166,40 @@ def test_reconcile_then_sync_starts_from_the_reconciled_snapshot(spark):
     got = sync.reconcile_then_sync_run(both, daily, sc.sources(spark), DryRunTransport(200), sc.AS_OF, **OPTIONS)
     assert sc.rows(got.snapshot) == sc.rows(want)
     assert "daily_conflict_keys" in got.figures
+
+
+class RefuseCustomers:
+    """A fake endpoint that answers 400 to any request with one of some customers, and remembers nothing."""
+
+    def __init__(self, *customers: str):
+        self.customers = customers
+
+    def send(self, body: str):
+        return (400, "unknown customer") if any(f'"{c}"' in body for c in self.customers) else (200, "ok")
+
+
+def test_one_refused_customer_does_not_hold_back_a_thousand(spark):
+    rows = [(f"W{i:04d}", "TRUE", None, i, "é - x") for i in range(1000)] + [("W0007", "FALSE", None, 1, "-")]
+    changes, store = spark.createDataFrame(rows, sc.snapshot(spark).schema), _store(spark)
+    options = dict(callback_url="https://example.invalid/cb", pause_s=0.0)
+    got = sync.deliver_around_refusals(store, changes, RefuseCustomers("W0007", "W0500"), sc.AS_OF, **options).collect()
+    assert len(got) == 1000 and {r.wallet_username for r in got if not r.accepted} == {"W0007", "W0500"}
+    assert store.deliveries.read().count() <= 1 + 2 * 2 * 10
+    accepted = store.deliveries.read().where("status_code = 200").select(F.explode("customers").alias("c"))
+    assert accepted.count() == accepted.distinct().count() == 998
+    refused = sorted((r.wallet_username, r.status_code, r.response) for r in store.refused.read().collect())
+    assert refused == [("W0007", 400, "unknown customer")] * 2 + [("W0500", 400, "unknown customer")]
+    assert store.snapshot.read().where("wallet_username LIKE 'W0%'").count() == 998
+    again = sync.deliver_around_refusals(store, changes, DryRunTransport(200), sc.AS_OF, **options)
+    assert again.where("accepted").count() == 1000
+    assert sum(r.n_customers for r in store.deliveries.read().where("response = 'dry run'").collect()) == 2
+
+
+def test_purge_removes_wallets_without_a_living_account(spark):
+    users = sc.USERS + [("OTHER_a", "W1", "deleted:gdpr", None, None, None)]
+    store = sync.SyncStore(spark, work_dir(spark, "sync-test")).initialise(sc.snapshot(spark, [*sc.SNAPSHOT, (None, "TRUE", None, 1, "-"), ("W99", "TRUE", None, 1, "-")]))
+    accounts = sc.sources(spark, users).accounts
+    report = sync.purge_erased_customers(store, accounts, "deleted:gdpr")
+    assert report.removed == {"attribute_snapshot": 1, "change_log": 0} and report.folders_left == []
+    assert {r.wallet_username for r in store.snapshot.read().collect()} == {"W1", "W2", "W99", None}
+    assert sync.purge_erased_customers(store, accounts, "deleted:gdpr").removed["attribute_snapshot"] == 0
