@@ -19,7 +19,7 @@ from attrsync.operators import batches as batching
 from attrsync.operators import reshape, rows
 from attrsync.plans import changes as ch
 from attrsync.plans import profile as pf
-from attrsync.plans import exclusions, history, reports, sync
+from attrsync.plans import digests, exclusions, history, reports, sync
 from attrsync.sources import schemas
 from attrsync.sources.crm import DryRunTransport
 from attrsync.sources.csv import csv_round_trip
@@ -255,6 +255,11 @@ def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     return _changes(spark, folder)
 
 
+def detect_changes_by_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The same changes, found by comparing digests of key ranges before rows."""
+    return digests.detect_changes_by_digest(_profile(spark, folder).checkpoint(), _table(spark, folder, "attribute_snapshot"))
+
+
 def detect_changes_full(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile row that occurs exactly once."""
     return ch.detect_changes_full(_profile(spark, folder))

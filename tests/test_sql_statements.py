@@ -24,6 +24,7 @@ CASES = {
     "build_profile": (catalog.build_profile, profile.BUILD_PROFILE_SQL),
     "left_enrich": (catalog.left_enrich, profile.LEFT_ENRICH_SQL),
     "detect_changes": (catalog.detect_changes, changes.DETECT_CHANGES_SQL),
+    "detect_changes_by_digest": (catalog.detect_changes_by_digest, changes.DETECT_CHANGES_SQL),
     "detect_changes_full": (catalog.detect_changes_full, changes.DETECT_CHANGES_FULL_SQL),
     "anti_join_keys": (catalog.anti_join_keys, changes.ANTI_JOIN_KEYS_SQL),
     "upsert_snapshot": (catalog.upsert_snapshot, changes.UPSERT_SNAPSHOT_SQL),
