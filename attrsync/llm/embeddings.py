@@ -33,6 +33,12 @@ BLOCK_ROWS = 4096
 COPIES_AT_ONCE = 10_000
 
 
+def unit_vectors_of(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1; the largest component goes first, so that no square over- or underflows."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def bucket_codes(unit_vectors: np.ndarray) -> np.ndarray:
     """A 32-bit bucket code per vector and table; vectors of other lengths use other directions."""
     width = unit_vectors.shape[1]
@@ -52,7 +58,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         for width in np.unique(lengths):
             rows = np.flatnonzero(lengths == width)
             values = np.array([vectors[i] for i in rows], np.float64)
-            codes = bucket_codes(values / np.linalg.norm(values, axis=1, keepdims=True))
+            codes = bucket_codes(unit_vectors_of(values))
             buckets = (codes.astype(np.int64) * TABLES + np.arange(TABLES)) * 65_536 + width % 65_536
             yield batch.select(["rep", "size"]).take(pa.array(rows)), values, codes, buckets
 
@@ -115,7 +121,7 @@ def close_vectors(distinct: DataFrame, cosine: float, block_rows: int = BLOCK_RO
             vectors = np.zeros((len(raw), lengths.max() // 8))
             for i, value in enumerate(raw):
                 vectors[i, : lengths[i] // 8] = np.frombuffer(value)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            vectors = unit_vectors_of(vectors)
             for i, j in pairs_in_groups(part, np.ones(len(part), bool), PAIRS_AT_ONCE):
                 other = (i != j) & (lengths[i] == lengths[j]) & (bucket[i] == bucket[j]) & ((side[i] == 0) | (side[i] != side[j]))
                 i, j = i[other], j[other]

@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from attrsync.llm.text import small_batches
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'<>][^\s<>]*+)?+)*+)>""",
+    re.DOTALL,
 )
+"""A comment, a declaration or a tag.  Quotes count at the start of a value only; a tag that the next one cuts off is text."""
+
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 RAW_TEXT = frozenset("script style textarea title xmp iframe noframes noscript".split())
@@ -36,7 +39,7 @@ INLINE = frozenset(
 """Elements that do not start a new block of text."""
 
 NOT_ARTICLE = frozenset(
-    "aside audio button canvas dialog footer form head iframe input menu nav noscript object script select style svg template textarea video".split()
+    "aside audio button canvas dialog footer head iframe input menu nav noscript object script select style svg template textarea video".split()
 )
 
 ASIDE_NAMES = frozenset(
@@ -52,6 +55,9 @@ APART_NAMES = frozenset(
 )
 """Names of parts that can be longer than the article, or hold small articles, and still are not the page's own."""
 
+FORM = "<form>"
+"""Stands for the name of every form: like other parts, it is left out unless it holds the article."""
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 
 
@@ -89,6 +95,8 @@ def _is_furniture(tag: str, parent: Node) -> bool:
 
 def _names(tag: str, attributes: str, parent: Node) -> frozenset[str]:
     """The classes, ids and roles of an element that tell it from the article; headings and the page's frame have none."""
+    if tag == "form":
+        return frozenset([FORM])
     if not attributes or tag in HEADINGS or tag in ("html", "body", "main", "article", "header"):
         return frozenset()
     found = {name for values in NAMES.findall(attributes) for name in "".join(values).lower().split()}
@@ -177,7 +185,7 @@ def _marked(nodes: list[Node]) -> Node | None:
 
 def _article_nodes(root: Node, pieces: list[tuple[Node, int, str]]) -> list[Node]:
     """The counted nodes without the parts whose names tell them from the article; what holds the article stays."""
-    names = ASIDE_NAMES | APART_NAMES
+    names = ASIDE_NAMES | APART_NAMES | {FORM}
     nodes = _count(root, pieces, names)
     if _marked(nodes):
         return nodes

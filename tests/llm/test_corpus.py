@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -87,11 +89,37 @@ def test_passages_are_found_with_replaced_words(spark):
     texts = [_words(rnd, 50) + items[0] + ["end"], changed, _words(rnd, 9) + items[2][8:22], _words(rnd, 80), items[3][:6]]
     rows = [(i, " ".join(t), 1) for i, t in enumerate(texts)] + [(9, None, 1), (10, "", 1), (None, "x", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id long")
-    benchmark = spark.createDataFrame([(i, " ".join(t).upper()) for i, t in enumerate(items)] + [(7, None), (8, "a b")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t).upper()) for i, t in enumerate(items)] + [(7, None), (8, "a b"), (9, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word) for r in benchmark_overlaps(documents, benchmark).collect()}
     assert found == {(0, 0, 50), (1, 1, 0), (2, 2, 1)}
 
 
+def test_every_allowed_replacement_is_found_in_items_of_any_length(spark):
+    """Items of 1 to 16 made-up words, with as many words replaced as may be, or one more, against a sliding window."""
+    rnd = random.Random(12)
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in range(1, 17)}
+    texts = []
+    for n, words in items.items():
+        allowed = min(n, 13) - math.ceil(min(n, 13) * 0.8)
+        for places in [*itertools.combinations(range(min(n, 13)), allowed), tuple(range(allowed + 1))][-60:]:
+            texts.append(_words(rnd, rnd.randrange(4)) + ["other" if k in places else w for k, w in enumerate(words)] + _words(rnd, 2))
+
+    def holds(text: list[str], item: list[str]) -> bool:
+        window = min(len(item), 13)
+        for first in range(-len(item) + 1, len(text)):
+            same = [0 <= first + k < len(text) and text[first + k] == word for k, word in enumerate(item)]
+            if any(sum(same[i : i + window]) >= math.ceil(window * 0.8) for i in range(len(item) - window + 1)):
+                return True
+        return False
+
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()] * 2, "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in benchmark_overlaps(documents, benchmark).collect()]
+    assert sorted(found) == [(i, n) for i, text in enumerate(texts) for n, item in items.items() if holds(text, item)]
+    for left, right in ((documents.limit(0), benchmark), (documents, benchmark.limit(0))):
+        assert benchmark_overlaps(left, right).count() == 0
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>No</title></head><body><nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1>
     <p>One <b>two</b>\n three<p>Four, five &eacute;.</p><ul><li>six<li>seven</ul></article><div class="comments"><p>Nice!</p></div>
@@ -126,6 +154,20 @@ def test_names_drop_whole_parts_and_never_the_article():
             assert text[:3] == ["Related work", "Comments", "A note on the method."] and len(text) == 7, (name, start, text)
 
 
+def test_forms_and_broken_markup_lose_no_article():
+    """Made-up pages: an article inside a form, a form beside one, a stray apostrophe, and tags that never end."""
+    prose = "".join(f"<p>Paragraph {i} tells a good deal about mills and the rivers that drive them.</p>" for i in range(4))
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        inside = f'<body><form action="/">{start}{prose}{end}<input name="q"></form><footer>Imprint</footer></body>'
+        beside = f'<body><form><label>Search all mills</label><input></form>{start}{prose}{end}</body>'
+        assert main_text(inside).count("\n") == main_text(beside).count("\n") == 3
+    assert main_text(f"<article><p title=don't>One</p>{prose}<p title='a>b'>Two's</p></article>").startswith("One\nPara")
+    started = time.perf_counter()
+    for unit in ("<b ", '<a b="', "<a =", "</"):
+        main_text(f"<p>x</p>{unit * 100_000}")
+    assert time.perf_counter() - started < 30
+
+
 def test_segments_join_only_across_short_gaps():
     assert np.allclose(maximal_segments([0, 2, 500], [3.0, 3.0, 3.0], gap_cost=0.1), [5.9, 3.0])
     assert maximal_segments([], []) == []

@@ -105,6 +105,13 @@ def test_vectors_are_linked_from_a_cosine_of_nine_tenths(spark):
     assert [got[i].component_id for i in range(len(vectors))] == roots
 
 
+def test_very_large_and_small_components_link_like_others(spark):
+    vectors = [[1e200, 2e200], [1.0, 2.0], [1e-200, 2e-200], [2e200, -1e200]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(rows).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3)}
+
+
 def test_a_crowded_bucket_is_compared_in_blocks_without_losing_links(spark):
     random_ = np.random.default_rng(5)
     vectors = random_.standard_normal(16) + 0.25 * random_.standard_normal((300, 16))
