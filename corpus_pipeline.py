@@ -36,10 +36,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut
 
 
+LEAST_LEAKED_WORDS = 5
+"""Shorter benchmark items occur in clean documents by chance, so they are no reason to drop one."""
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the table ``benchmark``."""
+    """Drop documents that hold a passage of ``LEAST_LEAKED_WORDS`` words or more of the table ``benchmark``."""
     overlaps = decontamination.benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(overlaps.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaked = overlaps.where(F.col("item_words") >= LEAST_LEAKED_WORDS)
+    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
