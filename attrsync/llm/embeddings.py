@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by Euclidean locality-sensitive hashing, confirmed by exact cosines.
 
 Every normalised vector is projected on a few random directions, and the
-quantised projections name its bucket; this is repeated in ``TABLES`` independent
-tables.  Vectors that share a bucket in any table are compared exactly; a crowded
+quantised projections name its bucket; this is repeated in independent tables.
+The more vectors there are, the more projections make a bucket, so that buckets
+keep their size; the number of tables grows with them, so that no links are lost.  Vectors that share a bucket in any table are compared exactly; a crowded
 bucket is compared in pairs of blocks, which different tasks can take.  Two
 vectors of cosine 0.9 share one with a probability of about 0.95, and closer
 ones almost surely.
@@ -10,7 +11,9 @@ ones almost surely.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.llm.components import component_roots, spanning_links
-from attrsync.llm.groups import block_pairs, pairs_in_groups, whole_groups
+from attrsync.llm.groups import block_pairs, crowded_keys, pairs_in_groups, whole_groups
 
-TABLES = 24
-PROJECTIONS = 6
 WIDTH = 1.2
 """Quantisation step of a projection, in units of a normalised vector's length."""
 
+CLOSE_SHARE = 0.7034
+"""Share of projections that put two vectors of cosine 0.9 in one step of ``WIDTH``."""
+
+FAR_SHARE = 0.32
+"""The same for two unrelated vectors."""
+
+FEWEST_PROJECTIONS = 6
+
+BUCKET_ROWS = 200
+"""Unrelated vectors that share a bucket, on average, when there are too many for the fewest projections."""
+
+EXPECTED_MEETINGS = 2.9
+"""Tables in which two vectors of cosine 0.9 share a bucket, on average; 5 in 100 such pairs share none."""
+
 PAIRS_AT_ONCE = 200_000
 
 BLOCK_ROWS = 4096
@@ -39,18 +54,32 @@ def unit_vectors_of(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def bucket_codes(unit_vectors: np.ndarray) -> np.ndarray:
+class Tables(NamedTuple):
+    """Hash tables, and projections that name a bucket in each."""
+
+    tables: int
+    projections: int
+
+
+def tables_for(vectors: int) -> Tables:
+    """Enough projections for buckets of bounded size, and enough tables for them."""
+    needed = math.log(max(vectors, 1) / BUCKET_ROWS) / -math.log(FAR_SHARE)
+    projections = max(FEWEST_PROJECTIONS, math.ceil(needed))
+    return Tables(math.ceil(EXPECTED_MEETINGS / CLOSE_SHARE**projections), projections)
+
+
+def bucket_codes(unit_vectors: np.ndarray, shape: Tables) -> np.ndarray:
     """A 32-bit bucket code per vector and table; vectors of other lengths use other directions."""
-    width = unit_vectors.shape[1]
+    width, count = unit_vectors.shape[1], shape.tables * shape.projections
     random = np.random.default_rng(width)
-    directions = random.standard_normal((width, TABLES * PROJECTIONS))
-    shifts = random.uniform(0, WIDTH, TABLES * PROJECTIONS)
-    steps = np.floor((unit_vectors @ directions + shifts) / WIDTH).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
-    mixed = (steps.view(np.uint64) * random.integers(0, 2**63, PROJECTIONS, np.uint64)).sum(axis=2, dtype=np.uint64)
+    directions = random.standard_normal((width, count))
+    shifts = random.uniform(0, WIDTH, count)
+    steps = np.floor((unit_vectors @ directions + shifts) / WIDTH).astype(np.int64).reshape(-1, *shape)
+    mixed = (steps.view(np.uint64) * random.integers(0, 2**63, shape.projections, np.uint64)).sum(axis=2, dtype=np.uint64)
     return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
 
 
-def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+def _coded(batches: Iterator[pa.RecordBatch], shape: Tables) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of one vector length at a time: their other columns, vectors, codes, and bucket in each table."""
     for batch in batches:
         vectors = batch.column("embedding").to_pylist()
@@ -58,37 +87,26 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         for width in np.unique(lengths):
             rows = np.flatnonzero(lengths == width)
             values = np.array([vectors[i] for i in rows], np.float64)
-            codes = bucket_codes(unit_vectors_of(values))
-            buckets = (codes.astype(np.int64) * TABLES + np.arange(TABLES)) * 65_536 + width % 65_536
+            codes = bucket_codes(unit_vectors_of(values), shape)
+            buckets = (codes.astype(np.int64) * shape.tables + np.arange(shape.tables)) * 65_536 + width % 65_536
             yield batch.select(["rep", "size"]).take(pa.array(rows)), values, codes, buckets
 
 
-def _crowded_buckets(distinct: DataFrame, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of more than ``block_rows`` vectors, ascending, and their number of blocks."""
+def _in_buckets(distinct: DataFrame, shape: Tables, block_rows: int) -> DataFrame:
+    """A row per vector, table and block that it meets there: bucket, ``part`` and ``side``, codes in all tables, and the vector."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, buckets in _coded(batches):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(buckets, return_counts=True))], ["bucket", "n"])
+        for _, _, _, buckets in _coded(batches, shape):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(buckets, return_counts=True))], ["key", "n"])
 
-    sizes = distinct.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = sizes.where(F.col("n") > block_rows).toArrow().sort_by("bucket")
-    return found.column("bucket").to_numpy(), -(-found.column("n").to_numpy() // block_rows)
-
-
-def _in_buckets(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """A row per vector, table and block that it meets there: bucket, ``part`` and ``side``, codes in all tables, and the vector."""
-    crowded, blocks = _crowded_buckets(distinct, block_rows)
+    crowded = crowded_keys(distinct.mapInArrow(count, "key long, n long"), block_rows)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fixed, values, codes, buckets in _coded(batches):
+        for fixed, values, codes, buckets in _coded(batches, shape):
             packed = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (codes, values)]
             whole = pa.RecordBatch.from_arrays([*fixed.columns, *packed], ["rep", "size", "codes", "vector"])
             for bucket in np.ascontiguousarray(buckets.T):
-                n = np.ones(len(bucket), np.int64)
-                if len(crowded):
-                    at = np.minimum(np.searchsorted(crowded, bucket), len(crowded) - 1)
-                    n = np.where(crowded[at] == bucket, blocks[at], 1)
-                for row, part, side in block_pairs(bucket, fixed.column("rep").to_numpy(), n, COPIES_AT_ONCE):
+                for row, part, side in block_pairs(bucket, fixed.column("rep").to_numpy(), crowded.blocks_of(bucket), COPIES_AT_ONCE):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(part), pa.array(side.astype(np.int8)), pa.array(bucket[row]), *whole.take(pa.array(row)).columns],
                         ["part", "side", "bucket", *whole.schema.names],
@@ -105,6 +123,7 @@ def close_vectors(distinct: DataFrame, cosine: float, block_rows: int = BLOCK_RO
     A pair counts in the first table where it meets and nowhere else, so the
     links of a vector can be added up without listing pairs.
     """
+    shape = tables_for(distinct.count())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "part"):
@@ -114,8 +133,8 @@ def close_vectors(distinct: DataFrame, cosine: float, block_rows: int = BLOCK_RO
                 continue
             group = group.filter(pa.array(~alone))
             part, side, bucket, rep, size = (c[~alone] for c in (part, side, bucket, rep, size))
-            codes = np.frombuffer(b"".join(group.column("codes").to_pylist()), np.uint32).reshape(-1, TABLES)
-            table = bucket // 65_536 % TABLES
+            codes = np.frombuffer(b"".join(group.column("codes").to_pylist()), np.uint32).reshape(-1, shape.tables)
+            table = bucket // 65_536 % shape.tables
             raw = group.column("vector").to_pylist()
             lengths = np.array([len(v) for v in raw])
             vectors = np.zeros((len(raw), lengths.max() // 8))
@@ -139,7 +158,7 @@ def close_vectors(distinct: DataFrame, cosine: float, block_rows: int = BLOCK_RO
                 yield pa.RecordBatch.from_arrays([*map(pa.array, (node, links, root))], ["rep", "links", "root"])
 
     return (
-        _in_buckets(distinct, block_rows)
+        _in_buckets(distinct, shape, block_rows)
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(compare, "rep long, links long, root long")

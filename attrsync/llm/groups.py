@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -43,6 +46,26 @@ def pairs_in_groups(keys: np.ndarray, left: np.ndarray, limit: int) -> Iterator[
         at = to
 
 
+class Crowded(NamedTuple):
+    """Keys with more rows than one block holds, ascending, and the number of blocks of each."""
+
+    keys: np.ndarray
+    blocks: np.ndarray
+
+    def blocks_of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.ones(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.blocks[at], 1)
+
+
+def crowded_keys(counts: DataFrame, block_rows: int) -> Crowded:
+    """The keys whose counts (key, n) add up to more than ``block_rows``; only these reach the driver."""
+    sizes = counts.groupBy("key").agg(F.sum("n").alias("n"))
+    found = sizes.where(F.col("n") > block_rows).toArrow().sort_by("key")
+    return Crowded(found.column("key").to_numpy(), -(-found.column("n").to_numpy() // block_rows))
+
+
 def block_pairs(keys: np.ndarray, ids: np.ndarray, blocks: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Spread the rows of each key over groups of two blocks, about ``limit`` copies at once: (row, part, side).
 

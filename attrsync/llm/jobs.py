@@ -47,7 +47,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among its near copies."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

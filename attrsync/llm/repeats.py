@@ -145,12 +145,11 @@ def crowded_buckets(documents: DataFrame, window: int, buckets: int, limit: int)
     """The buckets, ascending, that would get more than ``limit`` bytes of text."""
 
     def sizes(chunks: Iterator[Runs]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets)
         for runs in chunks:
             size = np.fromiter(map(len, runs.pieces), np.int64, len(runs.pieces))
-            total += np.bincount(runs.bucket, size * ~runs.repeated, buckets)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["bucket", "size"])
+            found, where = np.unique(runs.bucket, return_inverse=True)
+            total = np.bincount(where, size * ~runs.repeated).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total)], ["bucket", "size"])
 
     found = _each_chunk(documents, window, buckets, sizes, "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
     return np.sort(found.where(F.col("size") > limit).toArrow().column("bucket").to_numpy())

@@ -5,7 +5,8 @@ at most one bit of at least one of three segments.  In each segment the words of
 covering code serve as anchors: every value lies within one bit of one of them.
 A fingerprint is at home at its nearest anchor and is copied to every anchor
 within covering radius plus one bit, so a close pair always meets at the home
-of either; only fingerprints at the same anchor are compared.
+of either; only fingerprints at the same anchor are compared.  A crowded anchor
+is compared in pairs of blocks, which different tasks can take.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from attrsync.llm.components import component_roots, spanning_links
-from attrsync.llm.groups import pairs_in_groups, whole_groups
+from attrsync.llm.groups import block_pairs, crowded_keys, pairs_in_groups, whole_groups
 from attrsync.llm.text import binary_texts, small_batches, word_chunks
 
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
@@ -33,9 +35,14 @@ DISTANCE = 4
 
 PAIRS_AT_ONCE = 500_000
 
+BLOCK_ROWS = 8192
+"""Fingerprints of an anchor, on average, that are compared with as many others in one group."""
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every text, the fingerprint as a signed 64-bit integer.
+COPIES_AT_ONCE = 100_000
+
+
+def fingerprints(documents: DataFrame, shingle_words: int = 4, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint) of every text, the fingerprint as a signed 64-bit integer, and the columns ``carried``.
 
     A bit is set when it is set in more than half of the XXH64 hashes (seed 42)
     of the text's runs of ``shingle_words`` lower-cased words.  A shorter text is one
@@ -61,12 +68,14 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
                     set_bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int32)
                     found[i] = np.packbits(set_bits * 2 > len(hashes)).view(">u8")[0]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]], schema.names
             )
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id long, fingerprint long"
-    )
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried)
+    schema = StructType().add("doc_id", "long").add("fingerprint", "long")
+    for field in rows.schema.fields[2:]:
+        schema = schema.add(field)
+    return rows.mapInArrow(compute, schema)
 
 
 def anchor_steps(free_bits: int) -> list[np.ndarray]:
@@ -84,37 +93,43 @@ def anchor_steps(free_bits: int) -> list[np.ndarray]:
     return [np.array(s, np.int64) for s in steps]
 
 
-def _at_anchors(distinct: DataFrame) -> DataFrame:
-    """Copy each (rep, fingerprint) to its anchors: one row per anchor, ``home`` at the nearest."""
+def _anchors(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Row numbers of fingerprints, an anchor of each, and whether it is the nearest one."""
+    for segment, (first, width) in enumerate(SEGMENTS):
+        part = (values >> np.uint64(first)).astype(np.int64) & ((1 << width) - 1)
+        syndrome = np.zeros(len(part), np.int64)
+        for bit in range(CODED_BITS):
+            syndrome ^= (part >> bit & 1) * (bit + 1)
+        for s, steps in enumerate(anchor_steps(width - CODED_BITS)):
+            rows = np.flatnonzero(syndrome == s)
+            for k, flip in enumerate(steps):
+                yield rows, (part[rows] ^ flip) * len(SEGMENTS) + segment, k == 0
+
+
+def _at_anchors(distinct: DataFrame, block_rows: int) -> DataFrame:
+    """Copy each (rep, fingerprint) to every block that it meets at its anchors; ``home`` tells the nearest anchor."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
+            anchors = np.concatenate([anchor for _, anchor, _ in _anchors(values)])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(anchors, return_counts=True))], ["key", "n"])
+
+    crowded = crowded_keys(distinct.mapInArrow(count, "key long, n long"), block_rows)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {width: anchor_steps(width - CODED_BITS) for _, width in SEGMENTS}
         for batch in batches:
             reps = batch.column(0).to_numpy(zero_copy_only=False)
-            values = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
-            for segment, (first, width) in enumerate(SEGMENTS):
-                part = (values >> np.uint64(first)).astype(np.int64) & ((1 << width) - 1)
-                syndrome = np.zeros(len(part), np.int64)
-                for bit in range(CODED_BITS):
-                    syndrome ^= (part >> bit & 1) * (bit + 1)
-                for s, steps in enumerate(table[width]):
-                    rows = np.flatnonzero(syndrome == s)
-                    for k, flip in enumerate(steps):
-                        anchor = (part[rows] ^ flip) * len(SEGMENTS) + segment
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array(anchor),
-                                pa.array(np.full(len(rows), k == 0)),
-                                pa.array(reps[rows]),
-                                pa.array(values[rows].view(np.int64)),
-                            ],
-                            ["anchor", "home", "rep", "fingerprint"],
-                        )
-
-    return distinct.mapInArrow(copy, "anchor long, home boolean, rep long, fingerprint long")
-
-
-def close_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
+            prints = batch.column(1).to_numpy(zero_copy_only=False)
+            for rows, anchor, home in _anchors(prints.view(np.uint64)):
+                for row, part, _ in block_pairs(anchor, reps[rows], crowded.blocks_of(anchor), COPIES_AT_ONCE):
+                    columns = [part, np.full(len(row), home), reps[rows[row]], prints[rows[row]]]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["part", "home", "rep", "fingerprint"])
+
+    return distinct.mapInArrow(copy, "part long, home boolean, rep long, fingerprint long")
+
+
+def close_links(distinct: DataFrame, distance: int = DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) between the ``rep`` ids of fingerprints that differ in at most ``distance`` bits.
 
     ``distinct`` holds each fingerprint once.  Enough links are returned to
@@ -124,38 +139,42 @@ def close_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
         raise ValueError(f"the segments find distances up to {DISTANCE}, not {distance}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "anchor"):
-            anchor, home, rep, bits = (c.to_numpy() for c in group.columns)
+        for group in whole_groups(batches, "part"):
+            part, home, rep, bits = (c.to_numpy() for c in group.columns)
             bits = bits.view(np.uint64)
-            for i, j in pairs_in_groups(anchor, home, PAIRS_AT_ONCE):
+            for i, j in pairs_in_groups(part, home, PAIRS_AT_ONCE):
                 near = (np.bitwise_count(bits[i] ^ bits[j]) <= distance) & (i != j)
                 a, b = spanning_links(rep[i[near]], rep[j[near]])
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return (
-        _at_anchors(distinct)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        _at_anchors(distinct, block_rows)
+        .repartition("part")
+        .sortWithinPartitions("part")
         .mapInArrow(compare, "a long, b long")
     )
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, distance: int = DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id) per document.
+def near_duplicate_groups(
+    documents: DataFrame, shingle_words: int = 4, distance: int = DISTANCE, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """(doc_id, fingerprint, component_id, lowest_fingerprint) per row of ``documents``, and its columns ``carried``.
 
     ``component_id`` is the smallest doc_id that the document reaches over
-    fingerprints at most ``distance`` bits apart.  Documents with equal
-    fingerprints are one node of the graph however many there are.  Texts
-    without words all have fingerprint 0 and are linked to each other; a row
-    without an id is returned with a NULL component and links nothing.
+    fingerprints at most ``distance`` bits apart, ``lowest_fingerprint`` the smallest of
+    these.  Documents with equal fingerprints are one node of the graph however many
+    there are.  Texts without words all have fingerprint 0 and are linked to each
+    other; a row without an id is returned with a NULL component and links nothing.
+    Rows that share an id are linked by their own texts only: groups can then have
+    one ``component_id``, but not one ``lowest_fingerprint``.
     """
-    marked = fingerprints(documents, shingle_words).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")).where("rep is not null")
-    distinct = distinct.select("rep", "fingerprint").checkpoint()
-    roots = component_roots(close_links(distinct, distance))
-    component = distinct.join(roots, distinct.rep == roots.node, "left").select(
-        "fingerprint", F.coalesce("root", "rep").alias("component_id")
-    )
-    return marked.join(component, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    marked = fingerprints(documents, shingle_words, carried).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).where("low is not null").checkpoint()
+    roots = component_roots(close_links(distinct.select(F.col("fingerprint").alias("rep"), "fingerprint"), distance))
+    nodes = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "low", F.coalesce("root", "fingerprint").alias("lowest_fingerprint")
     )
+    lowest = nodes.groupBy("lowest_fingerprint").agg(F.min("low").alias("component_id"))
+    component = nodes.drop("low").join(lowest, "lowest_fingerprint")
+    own = [F.when(F.col("doc_id").isNotNull(), F.col(name)).alias(name) for name in ("component_id", "lowest_fingerprint")]
+    return marked.join(component, "fingerprint", "left").select("doc_id", "fingerprint", *own, *carried)

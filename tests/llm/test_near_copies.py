@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from attrsync.llm.components import component_roots
-from attrsync.llm.embeddings import _in_buckets, close_vectors, near_duplicate_vectors
+from attrsync.llm.embeddings import Tables, _in_buckets, bucket_codes, close_vectors, near_duplicate_vectors, tables_for
 from attrsync.llm.repeats import crowded_buckets, pack_windows, repeated_spans, without_repeats
-from attrsync.llm.simhash import near_duplicate_groups
+from attrsync.llm.simhash import _at_anchors, close_links, near_duplicate_groups
 
 
 def _texts():
@@ -58,6 +58,21 @@ def test_fingerprints_and_groups(spark):
     assert [got[i].component_id for i in range(len(texts))] == _reachable(len(texts), close)
 
 
+def test_a_crowded_anchor_is_compared_in_blocks_without_losing_links(spark):
+    """Fingerprints that differ in the last 14 bits only, so that all of them meet at a few anchors."""
+    rnd = random.Random(9)
+    prints = [(7 << 40) + low for low in rnd.sample(range(1 << 14), 400)]
+    rows = spark.createDataFrame(list(enumerate(prints)), "rep long, fingerprint long")
+    whole, split = (_at_anchors(rows, n).groupBy("part").count().agg(F.max("count")).first()[0] for n in (1000, 20))
+    assert whole == 400 and split <= 80
+    close = [(i, j) for i in range(400) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 2]
+    expected = _reachable(400, close)
+    assert len(set(expected)) > 1
+    for block_rows in (1000, 20):
+        roots = {r.node: r.root for r in component_roots(close_links(rows, 2, block_rows)).collect()}
+        assert [roots.get(i, i) for i in range(400)] == expected
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     texts = _texts()
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "x")], "doc_id long, text string, first string")
@@ -116,7 +131,7 @@ def test_a_crowded_bucket_is_compared_in_blocks_without_losing_links(spark):
     random_ = np.random.default_rng(5)
     vectors = random_.standard_normal(16) + 0.25 * random_.standard_normal((300, 16))
     rows = spark.createDataFrame([(i, 1 + i % 3, v) for i, v in enumerate(vectors.tolist())], "rep long, size long, embedding array<double>")
-    assert _in_buckets(rows, 20).groupBy("part").count().agg(F.max("count")).first()[0] <= 80
+    assert _in_buckets(rows, Tables(24, 6), 20).groupBy("part").count().agg(F.max("count")).first()[0] <= 80
     links = [
         {r.rep: r.links for r in close_vectors(rows, 0.9, n).groupBy("rep").agg(F.sum("links").alias("links")).collect()}
         for n in (20, 1000)
@@ -124,6 +139,22 @@ def test_a_crowded_bucket_is_compared_in_blocks_without_losing_links(spark):
     assert len(links[0]) > 200 and links[0] == links[1]
 
 
+def test_more_vectors_are_compared_with_a_smaller_share_and_still_found():
+    """Random vectors, and for each one at a cosine of 0.9: who shares a bucket in any table."""
+    random_ = np.random.default_rng(6)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one, other = unit(random_.standard_normal((1500, 64))), random_.standard_normal((1500, 64))
+    beside = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    near = 0.9 * one + np.sqrt(1 - 0.81) * beside
+    shares = []
+    for vectors in (10_000, 1_000_000, 100_000_000):
+        shape = tables_for(vectors)
+        a, b = bucket_codes(one, shape), bucket_codes(near, shape)
+        assert (a == b).any(axis=1).mean() >= 0.92
+        shares.append(np.mean([(a == np.roll(a, k, axis=0)).mean() * shape.tables for k in range(1, 60)]))
+    assert shares[0] > 3 * shares[1] > 9 * shares[2]
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, without_repeats])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
