@@ -23,9 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, distance=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each group of near copies: of those with the smallest id, the first row stored.
+
+    Rows are told apart by where they are stored, as ids can be shared, so
+    ``docs`` has to be read from files.
+    """
+    stored = docs.metadataColumn("_metadata")
+    place = [stored["file_path"].alias("stored_file"), stored["row_index"].alias("stored_row")]
+    groups = simhash.near_duplicate_groups(
+        docs.select("doc_id", "text", *place), shingle_words=4, distance=4, carried=("stored_file", "stored_row")
+    ).where("component_id is not null").checkpoint()
+    lowest = groups.where("doc_id = component_id").groupBy("lowest_fingerprint")
+    kept = lowest.agg(F.min(F.struct("stored_file", "stored_row")).alias("first")).select("first.*")
+    dropped = groups.join(kept, ["stored_file", "stored_row"], "left_anti")
+    same = (stored["file_path"] == dropped.stored_file) & (stored["row_index"] == dropped.stored_row)
+    return docs.join(dropped, same, "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
