@@ -242,7 +242,9 @@ def main_text(page: str) -> str:
     for node in nodes[1:]:
         headline = node.tag in HEADINGS and id(node.parent) in on_path
         links_rule = node.tag not in INLINE and node.link_chars * 2 > node.chars and id(node) not in whole and not headline
-        sparse = path and node.parent.tag in ("body", "html", "") and node.tag not in ("html", "body") and density[id(node)] < threshold
+        beside_path = id(node.parent) in on_path and node.parent is not heart and id(node) not in whole
+        beside_path |= bool(path) and node.parent.tag in ("body", "html", "") and node.tag not in ("html", "body")
+        sparse = beside_path and density[id(node)] < threshold
         if id(node.parent) in kept and (id(node) in on_path or not (links_rule or sparse and node.tags > 1)):
             kept.add(id(node))
     blocks: dict[int, list[str]] = {}

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from attrsync.llm.decontamination import benchmark_overlaps
-from attrsync.llm.html_text import main_text
+from attrsync.llm.html_text import Node, main_text
 from attrsync.llm.language_model import fit_language_model, score_texts
 from attrsync.llm.packing import pack_documents, plan_packing
 from attrsync.llm.quality import fit_quality, quality
@@ -142,6 +142,24 @@ def test_blocks_of_links_inside_the_article_stay():
     assert main_text(f'<body><div><h1><a href="/">Mills</a></h1><div>{prose}</div></div></body>').startswith("Mills\n")
 
 
+def test_density_alone_finds_an_article_without_telling_tags_or_names(monkeypatch):
+    """Made-up pages of plain divisions: opening hours and an imprint beside the article, none of them links."""
+    prose = "".join(f"<p>Paragraph {i} tells a good deal about mills and the rivers that drive them.</p>" for i in range(4))
+    hours = "<ul><li>Mon 9-5</li><li>Tue 9-5</li><li>Wed 9-5</li></ul><p>Ring twice</p>"
+    imprint = "<div><span>Imprint</span> <span>Terms</span> <span>2024</span></div>"
+    pages = [
+        f"<body><div>{hours}</div><div>{prose}</div>{imprint}</body>",
+        f"<body><div><div>{hours}</div><div>{prose}</div>{imprint}</div></body>",
+        f"<body><div><div>{hours}</div><div><div><h1>Mills</h1><div>{prose}</div></div></div></div>{imprint}</body>",
+        f"<table><tr><td>{hours}</td><td>{prose}</td></tr></table>{imprint}",
+    ]
+    expected = [f"Paragraph {i} tells a good deal about mills and the rivers that drive them." for i in range(4)]
+    assert [[line for line in main_text(page).split("\n") if line != "Mills"] for page in pages] == [expected] * 4
+    assert main_text(pages[2]).startswith("Mills\n")
+    monkeypatch.setattr(Node, "density", lambda node, page_links: 1.0)
+    assert all("Mon 9-5" in main_text(page) for page in pages)
+
+
 def test_names_drop_whole_parts_and_never_the_article():
     """Made-up pages whose wrappers and headings have names that merely contain, or wrongly are, those of other parts."""
     prose = "".join(f"<p>Paragraph {i} tells a good deal about mills and the rivers that drive them.</p>" for i in range(4))
