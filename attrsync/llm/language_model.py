@@ -12,6 +12,7 @@ add up to one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ NOISE = 10
 STEPS = 300
 
 KNOWN_WORDS = 250_000
-"""Words whose counts every task holds (4 MB); the counts of all others are joined by shuffle."""
+"""At most so many words whose counts every task holds (4 MB); the counts of all others are joined by shuffle."""
 
 PART_BYTES = 1 << 20
 
@@ -71,6 +72,19 @@ def _hashed(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield first, last, slice_hashes(data, starts, stops).view(np.int64), (ending % np.uint64(ENDINGS)).astype(np.int64), bounds
 
 
+def _frequent_words(counts: DataFrame, limit: int) -> DataFrame:
+    """The most frequent words, at most ``limit``: all from the lowest class of counts on that leaves no more of them."""
+    size = F.floor(F.log2("n") * 16).cast("int")
+    classes = counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect()
+    lowest, held = math.inf, 0
+    for row in sorted(classes, reverse=True):
+        held += row.words
+        if held > limit:
+            break
+        lowest = row.size
+    return counts.where(size >= F.lit(lowest))
+
+
 def count_words(training: DataFrame) -> tuple[DataFrame, Corpus]:
     """Occurrences of every word of the texts ``training``."""
 
@@ -97,7 +111,8 @@ def count_words(training: DataFrame) -> tuple[DataFrame, Corpus]:
     counts = counted.groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")).checkpoint()
     totals = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     texts = training.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word", "n", "ending").toArrow()
+    top = _frequent_words(counts, KNOWN_WORDS).select("word", "n", "ending").toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
     words, n, ending = (column.to_numpy() for column in top.columns)
     order = np.argsort(words)
     own = np.where(order < OWN_CLASSES, order + 1, 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from attrsync.llm.decontamination import benchmark_overlaps
 from attrsync.llm.html_text import Node, main_text
-from attrsync.llm.language_model import fit_language_model, score_texts
+from attrsync.llm.language_model import _frequent_words, fit_language_model, score_texts
 from attrsync.llm.packing import pack_documents, plan_packing
 from attrsync.llm.quality import fit_quality, quality
 from attrsync.llm.sharding import shard_by_bytes, smallest_cuts
@@ -222,6 +222,13 @@ def test_nothing_is_toxic_without_usable_labels(spark):
         assert documents.where(toxicity(model, F.col("text")) >= 0.3).count() == 0
 
 
+def test_frequent_words_never_exceed_the_limit(spark):
+    counts = spark.createDataFrame([(w, n, 0) for w, n in enumerate([1] * 20 + [2] * 5 + [70, 70, 900])], "word long, n long, ending long")
+    for limit, expected in ((100, 28), (10, 8), (7, 3), (2, 1), (0, 0)):
+        assert _frequent_words(counts, limit).count() == expected
+    assert _frequent_words(counts.limit(0), 5).count() == 0
+
+
 def test_language_model_counts_exactly_and_beats_word_frequencies(spark):
     rnd = random.Random(8)
     texts = ["The cat sat on the mat and the dog ran to the tree " * rnd.randrange(1, 5) + rnd.choice("xyz") for _ in range(80)] + [None, "", "unseen"]
