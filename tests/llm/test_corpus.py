@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from attrsync.llm.decontamination import benchmark_overlaps
 from attrsync.llm.html_text import Node, main_text
-from attrsync.llm.language_model import _frequent_words, fit_language_model, score_texts
+from attrsync.llm.language_model import _frequent_words, _hashed, count_words, fit_language_model, score_texts
 from attrsync.llm.packing import pack_documents, plan_packing
 from attrsync.llm.quality import fit_quality, quality
 from attrsync.llm.sharding import shard_by_bytes, smallest_cuts
@@ -242,3 +242,48 @@ def test_language_model_counts_exactly_and_beats_word_frequencies(spark):
         assert got[i].n_tokens == len(words) and got[i].n_known == sum(counts[w] > 0 for w in words)
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 0.5) / total) for w in words), abs_tol=1e-6)
     assert sum(got[i].score for i in range(60, 80)) > sum(got[i].base_score for i in range(60, 80))
+
+
+def test_language_model_scores_are_normalised_and_equal_a_direct_calculation(spark):
+    texts = ["red cat sat on red mat", "blue dog ran to blue tree", "red dog sat", None, "blue cat unseen ran"] * 8
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_language_model(documents.where("doc_id % 5 < 4"))
+    corpus, vectors = model.corpus, model.neighbours
+    logits = vectors.before.astype(float) @ vectors.after.T + vectors.bias
+    after = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+    class_of = dict(zip(corpus.keys.tolist(), corpus.key_classes.tolist()))
+    counts = Counter(w for t in texts[:4] * 8 for w in (t or "").split())
+    assert corpus.own_words == len(counts) == len(class_of)
+    assert np.allclose(sorted(model.mass[1 : 1 + corpus.own_words]), sorted(n + 0.5 for n in counts.values()))
+
+    def word_class(word):
+        _, _, words, ending, _ = next(_hashed([word.encode()]))
+        return class_of.get(int(words[0]), 1 + corpus.own_words + int(ending[0]) % corpus.ending_classes)
+
+    got = {r.doc_id: r.score for r in score_texts(documents, model).collect()}
+    for i, text in enumerate(texts[:5]):
+        expected, before = 0.0, 0
+        for word in [*(text or "").split(), None]:
+            own = word_class(word) if word else 0
+            n = counts[word] if word else 32
+            expected += math.log10(after[before, own] * (n + 0.5) / model.mass[own])
+            before = own
+        assert math.isclose(got[i], expected, abs_tol=1e-3)
+
+
+def test_language_model_learns_more_words_from_a_larger_vocabulary(spark):
+    learnt = []
+    for words in (2000, 20000):
+        rows = [(i, " ".join(f"w{j}" for j in range(i, words, 20))) for i in range(20)]
+        learnt.append(count_words(spark.createDataFrame(rows, "doc_id long, text string"))[1].own_words)
+    assert 1000 < learnt[0] < 0.75 * learnt[1]
+
+
+def test_language_model_of_nothing(spark):
+    nothing = spark.createDataFrame([], "doc_id long, text string")
+    model = fit_language_model(nothing)
+    assert score_texts(nothing, model).count() == 0
+    twice = spark.createDataFrame([(1, "a b"), (1, None), (None, "c")], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(twice, model).collect()}
+    assert got[1].n_tokens == 4 and got[None].n_tokens == 2 and got[1].n_known == 0
+    assert all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in got.values())
