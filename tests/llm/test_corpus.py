@@ -16,7 +16,7 @@ from attrsync.llm.decontamination import benchmark_overlaps
 from attrsync.llm.html_text import Node, main_text
 from attrsync.llm.language_model import _frequent_words, _hashed, count_words, fit_language_model, score_texts
 from attrsync.llm.packing import pack_documents, plan_packing
-from attrsync.llm.quality import fit_quality, quality
+from attrsync.llm.quality import HASH_BITS, FollowTheLeader, fit_quality, ngram_buckets, quality
 from attrsync.llm.sharding import shard_by_bytes, smallest_cuts
 from attrsync.llm.toxicity import fit_toxicity, maximal_segments, toxicity
 
@@ -287,3 +287,62 @@ def test_language_model_of_nothing(spark):
     got = {r.doc_id: r for r in score_texts(twice, model).collect()}
     assert got[1].n_tokens == 4 and got[None].n_tokens == 2 and got[1].n_known == 0
     assert all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in got.values())
+
+
+def test_segments_equal_repeated_search_for_the_best_stretch():
+    def best_first(values):
+        sums = [(sum(values[i:j]), i, j) for i in range(len(values)) for j in range(i + 1, len(values) + 1)]
+        top, i, j = max(sums, default=(0, 0, 0))
+        return [*best_first(values[:i]), top, *best_first(values[j:])] if top > 0 else []
+
+    rnd = random.Random(11)
+    for _ in range(300):
+        values = [rnd.uniform(0.1, 4) if rnd.random() < 0.4 else -0.7 for _ in range(rnd.randrange(25))]
+        places = [i for i, value in enumerate(values) if value > 0]
+        got = maximal_segments(places, [values[i] for i in places], gap_cost=0.7)
+        assert np.allclose(got, best_first(values))
+
+
+def test_quality_updates_equal_the_rule_weight_by_weight():
+    rnd = random.Random(12)
+    model = FollowTheLeader(20)
+    z, n = [0.0] * 20, [0.0] * 20
+
+    def weight(i):
+        if abs(z[i]) <= model.l1:
+            return 0.0
+        return -(z[i] - math.copysign(model.l1, z[i])) / ((1 + math.sqrt(n[i])) / model.rate + model.l2)
+
+    for _ in range(300):
+        at = sorted(rnd.sample(range(20), rnd.randrange(1, 8)))
+        values, label = [rnd.uniform(0, 2) for _ in at], int(at[0] < 4)
+        old = [weight(i) for i in at]
+        error = 1 / (1 + math.exp(-sum(w * v for w, v in zip(old, values)))) - label
+        for i, w, v in zip(at, old, values):
+            step = (math.sqrt(n[i] + (error * v) ** 2) - math.sqrt(n[i])) / model.rate
+            z[i] += error * v - step * w
+            n[i] += (error * v) ** 2
+        model.learn(np.array(at), np.array(values), label)
+    assert np.allclose(model.weights(), [weight(i) for i in range(20)])
+
+
+def test_quality_scores_equal_a_sum_over_ngrams(spark):
+    weights = np.random.default_rng(5).normal(0, 1, (1 << HASH_BITS) + 1)
+    texts = ["One two two THREE 4.", "", None, "x", "long " * 50_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.p for r in rows.select("doc_id", quality(weights, F.col("text")).alias("p")).orderBy("doc_id").collect()]
+    for text, p in zip(texts, got):
+        buckets, _ = ngram_buckets([(text or "").encode()])
+        total = sum(weights[b] for b in buckets.ravel().tolist()) * 10 / max(len((text or "").split()), 1)
+        assert math.isclose(p, 1 / (1 + math.exp(-max(min(total + weights[-1], 30), -30))), rel_tol=1e-3)
+
+
+def test_articles_come_back_from_pages_built_around_them():
+    rnd = random.Random(13)
+    for _ in range(60):
+        blocks = [" ".join(_words(rnd, rnd.randrange(25, 60))) for _ in range(rnd.randrange(3, 9))]
+        body = "".join(f"<{t}>{b.replace(' ', chr(10) + '  ', 3)} &amp; more</{t}>" for b in blocks for t in [rnd.choice(["p", "div"])])
+        links = "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in _words(rnd, rnd.randrange(3, 12)))
+        wrap = rnd.choice(["<div>{}</div>", "<article>{}</article>", "<div><section>{}</section></div>"])
+        page = f"<html><head><title>t</title><style>p {{}}</style></head><body><nav><ul>{links}</ul></nav>{wrap.format(body)}<script>var a = '<p>no</p>';</script><footer>Imprint {links}</footer></body></html>"
+        assert main_text(page) == "\n".join(b + " & more" for b in blocks)
