@@ -287,8 +287,12 @@ def approx_quantiles(
 
 
 def intake_figures(name: str, df: DataFrame, key: str) -> DataFrame:
-    """Rows, distinct rows (NULL equal to NULL) and NULL keys of one source."""
-    distinct = df.groupBy(*df.columns).agg(
+    """Rows, distinct rows (NULL equal to NULL) and NULL keys of one source.
+
+    Rows are dealt out by value before they are counted: nearly all are distinct, so a reading task
+    that combined its own copies would hold all its rows in memory and shuffle as many.
+    """
+    distinct = df.repartition(*df.columns).groupBy(*df.columns).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count_if(F.col(key).isNull()).alias("_null_keys"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from attrsync import catalog
 from tests.conftest import data_folder
 
@@ -38,3 +40,11 @@ def test_payload_plan_has_no_python_and_no_global_window(spark):
         if "Arguments: SinglePartition" in block:
             inputs = [line for line in block.splitlines() if line.startswith("Input")]
             assert inputs and "_part" in inputs[0] and "wallet_username" not in inputs[0]
+
+
+def test_intake_deals_rows_out_before_counting_them(spark):
+    """A reading task must not gather its rows in a hash table that grows with its file."""
+    plan = _plan(catalog.source_intake_validation(spark, data_folder("odd")))
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange|HashAggregate)", plan, re.MULTILINE)
+    behind_scans = [then for step, then in zip(steps, steps[1:]) if step == "Scan"]
+    assert behind_scans == ["Exchange"] * 4
