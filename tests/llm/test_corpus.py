@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from attrsync.llm.decontamination import benchmark_overlaps
 from attrsync.llm.html_text import Node, main_text
 from attrsync.llm.language_model import _frequent_words, _hashed, count_words, fit_language_model, score_texts
-from attrsync.llm.packing import pack_documents, plan_packing
+from attrsync.llm.packing import WordTokens, pack_documents, plan_packing
 from attrsync.llm.quality import HASH_BITS, FollowTheLeader, fit_quality, ngram_buckets, quality
 from attrsync.llm.sharding import shard_by_bytes, smallest_cuts
 from attrsync.llm.toxicity import fit_toxicity, maximal_segments, toxicity
@@ -63,6 +63,18 @@ def test_packing_round_trip(spark):
     assert pack_documents(rows.limit(0), TOKENIZER).count() == 0
 
 
+def test_letters_with_any_punctuation_behind_need_no_splitting():
+    from tokenizers import Tokenizer
+
+    words = ["plain", "UPPER,", "\u00c9t\u00e9.###", "bar%%%", "x'", "a_-", "don't", "<|endoftext|>", "3rd", "(so)", "\u4e2d."]
+    tokenizer, tokens = Tokenizer.from_file(TOKENIZER), WordTokens(TOKENIZER)
+    expected = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert [tokens[w.encode()] for w in words] == expected
+    tokens.clear()
+    tokens.tokenizer = None  # the slow way is closed
+    assert [tokens[w.encode()] for w in words[:6]] == expected[:6]
+
+
 def test_cuts_are_minimax():
     rnd = random.Random(4)
     for _ in range(100):
